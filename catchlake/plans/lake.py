@@ -19,7 +19,7 @@ from catchlake.operators import analytics
 from catchlake.operators.quality import suite as quality_suite
 from catchlake.operators.quality.rules import DEFAULT_RULES, Rule
 from catchlake.sources import catalog
-from catchlake.sources.csv import csv_options, read_raw, write_csv
+from catchlake.sources.csv import read_options, read_raw, write_csv
 from catchlake.sources.parquet import read_processed, write_processed
 
 
@@ -87,8 +87,7 @@ def catalog_summary(spark: SparkSession, tables: list[str]) -> DataFrame:
     """(table_name, n_columns, n_partitions) from catalog metadata of the given tables."""
     rows = []
     for t in tables:
-        db, name = t.split(".", 1)
-        rows.append((name, len(spark.catalog.listColumns(name, db)), catalog.count_partitions(spark, t)))
+        rows.append((t.split(".")[-1], len(spark.catalog.listColumns(t)), catalog.count_partitions(spark, t)))
     return spark.createDataFrame(rows, "table_name string, n_columns int, n_partitions bigint")
 
 
@@ -183,11 +182,19 @@ def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts).withColumn("matched", F.col("n_mismatched") == 0)
 
 
+def _year_is_2010() -> Column:
+    return F.col("year") == "2010"
+
+
+def _year_2000_to_2018() -> Column:
+    return year_int("year").between(2000, 2018)
+
+
 # Partition predicates of the benchmark queries, on the text ``year`` column.
-SCAN_PREDICATES: dict[str, tuple[str, Column | None]] = {
+SCAN_PREDICATES = {
     "Q1": ("global", None),
-    "Q2": ("global", F.col("year") == "2010"),
-    "Q3": ("eez", year_int("year").between(2000, 2018)),
+    "Q2": ("global", _year_is_2010),
+    "Q3": ("eez", _year_2000_to_2018),
 }
 
 
@@ -214,7 +221,7 @@ def scan_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for qid, (ds, pred) in SCAN_PREDICATES.items():
         csv_side = _files_read(raw[ds], with_partitions=False)
-        pq = processed[ds] if pred is None else processed[ds].where(pred)
+        pq = processed[ds] if pred is None else processed[ds].where(pred())
         pq_side = _files_read(pq, with_partitions=True)
         csv_bytes = csv_side.select(F.col("bytes_read").alias("csv_bytes"))
         parts.append(csv_side.select(F.lit(qid).alias("query_id"), F.lit("csv").alias("layout"), "partitions_read",
@@ -289,7 +296,7 @@ def dedupe(datasets: dict[str, DataFrame], root: str, zone: str = "deduplicated"
 def export_results(results: DataFrame, path: str) -> DataFrame:
     """Write quality results as headered CSV to ``path`` and return them read back with their schema."""
     write_csv(results.coalesce(1), path)
-    return (results.sparkSession.read.options(**csv_options())
+    return (results.sparkSession.read.options(**read_options())
             .schema(quality_suite.RESULT_STRUCT).csv(path))
 
 
@@ -300,7 +307,7 @@ def save_report(results: DataFrame, path: str, run_at: datetime | None = None) -
     rep = quality_suite.report(results, stamp)
     write_csv(rep.coalesce(1), path)
     schema = rep.schema
-    return spark.read.options(**csv_options()).schema(schema).csv(path)
+    return spark.read.options(**read_options()).schema(schema).csv(path)
 
 
 def write_merged_records(records: DataFrame, root: str, zone: str = "current") -> DataFrame:

@@ -36,7 +36,8 @@ def register_raw(spark: SparkSession, name: str, path: str, columns: tuple[str,
     cols = ", ".join(f"{_q(c)} STRING" for c in columns)
     spark.sql(f"""CREATE TABLE {name} ({cols}) USING csv
                   OPTIONS (header 'true', quote '"', escape '"', mode 'PERMISSIVE',
-                           ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')
+                           ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
+                           nullValue '\\u0000')
                   LOCATION {_lit(path)}""")
 
 
@@ -94,7 +95,7 @@ def discover(spark: SparkSession, database: str, locations: dict[str, str]) -> D
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet {part_clause} LOCATION {_lit(path)}")
         if partitions:
             recover_partitions(spark, name)
-        for pos, c in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for pos, c in enumerate(spark.catalog.listColumns(name), start=1):
             rows.append((table, c.name, pos, c.dataType, bool(c.isPartition)))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string, is_partition boolean")
@@ -102,8 +103,7 @@ def discover(spark: SparkSession, database: str, locations: dict[str, str]) -> D
 
 def count_partitions(spark: SparkSession, name: str) -> int:
     """Number of partitions the catalog lists for a table (0 for unpartitioned tables)."""
-    database, table = name.split(".", 1) if "." in name else (None, name)
-    if not any(c.isPartition for c in spark.catalog.listColumns(table, database)):
+    if not any(c.isPartition for c in spark.catalog.listColumns(name)):
         return 0
     return spark.sql(f"SHOW PARTITIONS {name}").count()
 

@@ -38,6 +38,16 @@ def csv_options(**extra) -> dict[str, str]:
     return opts
 
 
+# Read-side null marker.  The parser gives this text for an empty *unquoted* field
+# and Spark turns it into NULL, while a quoted empty field ("") stays an empty
+# string; with the default marker ("") both would become NULL.
+READ_NULL_MARKER = "\u0000"
+
+
+def read_options(**extra) -> dict[str, str]:
+    return csv_options(nullValue=READ_NULL_MARKER, **extra)
+
+
 def read_raw(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read a folder of headered CSV files as all-string columns.
 
@@ -45,7 +55,7 @@ def read_raw(spark: SparkSession, path: str, columns: tuple[str, ...] | None = N
     (``enforceSchema=false``), so a file with reordered columns is an error instead
     of silently shifted data.
     """
-    reader = spark.read.options(**csv_options())
+    reader = spark.read.options(**read_options())
     if columns is not None:
         reader = reader.schema(string_schema(columns)).option("enforceSchema", "false")
     return reader.csv(path)

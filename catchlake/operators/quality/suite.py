@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from catchlake.functions.partitioning import spread
 from catchlake.operators.quality.rules import DEFAULT_RULES, DUPLICATES, REFERENCE, ROW, Rule
 
 RESULT_SCHEMA = ("id string, name string, severity string, dataset string, total_rows bigint, "
@@ -67,6 +68,7 @@ def _dataset_results(dataset: str, df: DataFrame, rules: tuple[Rule, ...], order
     if not picked:
         return None
 
+    df = spread(df)
     if any(r.kind == DUPLICATES for _, r, _ in picked):
         base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
         weight = F.col("__copies")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from catchlake.datasets import ALL_CATCH_COLUMNS, SPECS, DatasetSpec
+from catchlake.functions.partitioning import spread
 
 # One field: a quoted run (doubled quotes inside) or an unquoted run without commas,
 # always preceded by a comma (the line is read with a comma put in front).
@@ -97,13 +98,21 @@ def header_ok(dataset: Column, header_line: Column, specs: tuple[DatasetSpec, ..
     return ok
 
 
+def raw_fields(line: Column) -> Column:
+    """Fields of a CSV line as written: split at commas outside quotes, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def unquote(field: Column) -> Column:
+    """A raw field's value: enclosing quotes removed, a doubled quote is one quote, empty unquoted → NULL."""
+    return (F.when(field.startswith('"'),
+                   F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+            .when(field == "", F.lit(None).cast("string")).otherwise(field))
+
+
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: split at commas outside quotes, quotes removed, empty unquoted field → NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(f.startswith('"'),
-                                            F.replace(F.substring(f, F.lit(2), F.length(f) - 2),
-                                                      F.lit('""'), F.lit('"')))
-                       .when(f == "", F.lit(None).cast("string")).otherwise(f))
+    """All field values of a CSV line (see :func:`raw_fields` and :func:`unquote`)."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def unclosed_quote(line: Column) -> Column:
@@ -152,8 +161,8 @@ def _accepted_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...]) -> DataFra
     small and shuffles otherwise.
     """
     ok_files = file_headers(lines, specs).where(F.col("header_ok")).select("file_path", "dataset")
-    data = _data_lines(lines).join(ok_files, "file_path", "inner")
-    return (data.withColumn("fields", split_fields(F.col("text")))
+    data = _data_lines(spread(lines)).join(ok_files, "file_path", "inner")
+    return (data.withColumn("fields", raw_fields(F.col("text")))
             .withColumn("unclosed", unclosed_quote(F.col("text")))
             .withColumn("width", _layout_width(F.col("dataset"), specs)))
 
@@ -177,11 +186,12 @@ def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
     parsed = _accepted_lines(lines, specs).where(~F.col("unclosed") & (F.size("fields") <= F.col("width")))
     cols = []
     for c in ALL_CATCH_COLUMNS:
-        v = F.lit(None).cast("string")
+        # Position of the column in the line's layout, NULL where the layout lacks it.
+        pos = F.lit(None).cast("int")
         for s in specs:
             if c in s.columns:
-                v = F.when(F.col("dataset") == s.name, F.get(F.col("fields"), s.columns.index(c))).otherwise(v)
-        cols.append(v.alias(c))
+                pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
+        cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
     extra = ["landed_at"] if keep_landed_at else []
     return parsed.select("file_path", "line_number", "dataset", *cols, *extra)
 

@@ -29,8 +29,12 @@ from catchlake.operators.quality.suite import violation_counts
 from catchlake.sources import csv
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
-RECORD_COLUMNS = ["file_path", "line_number", *[c for c in ALL_CATCH_COLUMNS if c != "year"], "dataset", "year"]
+RECORD_COLUMNS = ["file_path", "line_number", *[c for c in ALL_CATCH_COLUMNS if c != "year"]]
+PARTITION_COLUMNS = ["dataset", "year", "bucket"]
 STREAM_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
+DEFAULT_BUCKETS = 8
+_SEP = "\u0001"
+_NULL_YEAR = "\u0000"
 
 
 def _path(root: str, *parts: str) -> str:
@@ -43,26 +47,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _records_schema(spark: SparkSession):
-    return spark.createDataFrame([], ", ".join(
-        f"{c} bigint" if c == "line_number" else f"{c} string" for c in RECORD_COLUMNS)).schema
+def _schema(spark: SparkSession, ddl: str):
+    return spark.createDataFrame([], ddl).schema
+
+
+def _records_ddl() -> str:
+    cols = [f"{c} bigint" if c == "line_number" else f"{c} string" for c in RECORD_COLUMNS]
+    return ", ".join(cols + ["dataset string", "year string", "bucket int"])
+
+
+def bucket_of(file_name, buckets: int = DEFAULT_BUCKETS) -> "F.Column":
+    """Bucket of a file name: records of one delivered file always share a bucket within a year.
+
+    The bucket count is fixed for the life of a store.
+    """
+    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current records kept by :func:`ingest_stream` (year and dataset as text)."""
+    """The current records kept by :func:`ingest_stream`, in csv_scan's column order."""
     path = _path(root, "current")
+    order = ["file_path", "line_number", "dataset", *ALL_CATCH_COLUMNS]
     if not _exists(spark, path):
-        return spark.createDataFrame([], _records_schema(spark))
-    return spark.read.schema(_records_schema(spark)).parquet(path)
+        return spark.createDataFrame([], _records_ddl()).select(*order)
+    return spark.read.schema(_schema(spark, _records_ddl())).parquet(path).select(*order)
+
+
+_PARTIAL_DDL = ("n_records bigint, n_numeric bigint, sum_tonnes double, dataset string, year string, "
+                "bucket int, batch_id bigint")
 
 
 def read_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
-    path = _path(root, "results", "yearly_totals")
-    schema = "n_records bigint, total_tonnes double, dataset string, year int"
+    """Records and unrounded tonnes per dataset and integer year of the current records.
+
+    The partial-totals log holds, per micro-batch, the new totals of each partition
+    it rewrote; the latest entry of each partition counts.
+    """
+    path = _path(root, "results", "partial_totals")
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).parquet(path).where(F.col("n_records") > 0)
-            .select("dataset", "year", "n_records", "total_tonnes"))
+        return spark.createDataFrame([], "dataset string, year int, n_records bigint, total_tonnes double")
+    log = spark.read.schema(_schema(spark, _PARTIAL_DDL)).parquet(path)
+    latest = log.groupBy(*PARTITION_COLUMNS).agg(
+        F.max_by(F.struct("n_records", "n_numeric", "sum_tonnes"), "batch_id").alias("v"))
+    agg = (latest.select("dataset", year_int("year").alias("year"), "v.*")
+           .where(F.col("year").isNotNull())
+           .groupBy("dataset", "year")
+           .agg(F.sum("n_records").alias("n_records"), F.sum("n_numeric").alias("n_numeric"),
+                F.sum("sum_tonnes").alias("t")))
+    return agg.where(F.col("n_records") > 0).select(
+        "dataset", "year", F.col("n_records").cast("bigint").alias("n_records"),
+        F.when(F.col("n_numeric") > 0, F.col("t")).alias("total_tonnes"))
 
 
 def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,31 +106,43 @@ def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return log.groupBy("dataset").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
 
-def _partition_filter(pairs: list[tuple[str, str | None]]):
-    cond = F.lit(False)
-    for ds, yr in pairs:
-        y = F.col("year").isNull() if yr is None else (F.col("year") == yr)
-        cond = cond | ((F.col("dataset") == ds) & y)
-    return cond
+def _key(*cols) -> "F.Column":
+    return F.concat_ws(_SEP, *[F.coalesce(c.cast("string"), F.lit(_NULL_YEAR)) for c in cols])
+
+
+def _key_text(*values) -> str:
+    return _SEP.join(_NULL_YEAR if v is None else str(v) for v in values)
 
 
-def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def _partition_filter(parts: list[tuple]) -> "F.Column":
+    """Flat IN over the partition key: Spark evaluates it per folder and opens only those listed."""
+    return _key(*[F.col(c) for c in PARTITION_COLUMNS]).isin([_key_text(*p) for p in parts])
+
+
+def _apply_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        _upsert(spark, batch, batch_id, root)
+        _upsert(spark, batch, batch_id, root, buckets)
     finally:
         batch.unpersist()
 
 
-def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace exactly the (dataset, year, bucket) partitions present in ``df``, one file each."""
+    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
+def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int) -> None:
     tag = f"batch_id={batch_id}"
     headers = csv.file_headers(batch)
     # Rejected files and malformed lines, per batch (overwrite makes a replay idempotent).
     headers.where(~F.col("header_ok")).write.mode("overwrite").parquet(_path(root, "quarantine", "headers", tag))
     csv.malformed_lines(batch).write.mode("overwrite").parquet(_path(root, "quarantine", "malformed", tag))
 
-    records = csv.parse_lines(batch).persist()
+    records = (csv.parse_lines(batch)
+               .withColumn("bucket", bucket_of(csv.file_name_of(F.col("file_path")), buckets)).persist())
     try:
         # Quality counts of every landed copy, one log entry per batch.
         (records.groupBy("dataset")
@@ -106,7 +152,9 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) ->
         touched = records.groupBy("file_path").agg(
             F.collect_set("year").alias("years"), F.max(F.col("year").isNull()).alias("null_year"))
         entries = (headers.where(F.col("header_ok"))
-                   .select("file_path", "dataset", "landed_at", csv.file_name_of(F.col("file_path")).alias("name"))
+                   .select("file_path", "dataset", "landed_at",
+                           csv.file_name_of(F.col("file_path")).alias("name"))
+                   .withColumn("bucket", bucket_of(F.col("name"), buckets))
                    .join(touched, "file_path", "left")
                    .withColumn("batch", F.lit(batch_id)))
         entries.write.mode("overwrite").parquet(_path(root, "state", "files", tag))
@@ -114,80 +162,69 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) ->
         registry = spark.read.parquet(_path(root, "state", "files"))
         winners = registry.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w")) \
             .select("name", F.col("w.file_path").alias("winner"))
-        here = entries.select(F.col("file_path").alias("winner"))
-        changed = winners.join(here, "winner", "left_semi")
+        changed = winners.join(entries.select(F.col("file_path").alias("winner")), "winner", "left_semi")
         changed_rows = changed.collect()
         if not changed_rows:
             return
         changed_names = [r["name"] for r in changed_rows]
         winner_paths = [r["winner"] for r in changed_rows]
 
-        # Partitions holding records of any copy of a changed name, plus those the new records go to.
+        # Partitions holding records of any copy of a changed name: only those are rewritten.
+        no_years = F.array().cast("array<string>")
         copies = registry.where(F.col("name").isin(changed_names)).select(
-            "dataset", F.explode_outer(F.array_union(
-                F.coalesce("years", F.array().cast("array<string>")),
-                F.when(F.col("null_year"), F.array(F.lit(None).cast("string")))
-                .otherwise(F.array().cast("array<string>")))).alias("year"))
-        affected = sorted({(r["dataset"], r["year"]) for r in copies.distinct().collect()},
-                          key=lambda p: (p[0], p[1] or ""))
-        new_records = records.where(F.col("file_path").isin(winner_paths)).select(*RECORD_COLUMNS)
-        current = read_current(spark, root)
+            "dataset", F.explode(F.array_union(
+                F.coalesce("years", no_years),
+                F.when(F.col("null_year"), F.array(F.lit(None).cast("string"))).otherwise(no_years))).alias("year"),
+            "bucket")
+        affected = [tuple(r) for r in copies.distinct().collect()]
+        current = spark.read.schema(_schema(spark, _records_ddl())).parquet(_path(root, "current")) \
+            if _exists(spark, _path(root, "current")) else spark.createDataFrame([], _records_ddl())
         kept = (current.where(_partition_filter(affected))
                 .where(~csv.file_name_of(F.col("file_path")).isin(changed_names)))
-        content = kept.unionByName(new_records).checkpoint()
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dataset", "year").parquet(_path(root, "current")))
-        present = {(r["dataset"], r["year"]) for r in content.select("dataset", "year").distinct().collect()}
+        fresh = records.where(F.col("file_path").isin(winner_paths)).select(*current.columns)
+        content = kept.unionByName(fresh).checkpoint()
+        _write_partitions(content, _path(root, "current"))
+
+        # Partial totals of the rewritten partitions; emptied partitions get a zero row.
+        sums = content.groupBy(*PARTITION_COLUMNS).agg(
+            F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
+            F.sum(measure("tonnes")).alias("sum_tonnes"))
+        all_parts = spark.createDataFrame(affected, "dataset string, year string, bucket int")
+        partial = (all_parts.join(sums, [all_parts[c].eqNullSafe(sums[c]) for c in PARTITION_COLUMNS], "left")
+                   .select(F.coalesce(sums["n_records"], F.lit(0)).cast("bigint").alias("n_records"),
+                           F.coalesce(sums["n_numeric"], F.lit(0)).cast("bigint").alias("n_numeric"),
+                           sums["sum_tonnes"], *[all_parts[c] for c in PARTITION_COLUMNS]))
+        partial.coalesce(1).write.mode("overwrite").parquet(_path(root, "results", "partial_totals", tag))
+        present = {tuple(r) for r in content.select(*PARTITION_COLUMNS).distinct().collect()}
         emptied = [p for p in affected if p not in present]
         if emptied:
             _clear_partitions(spark, root, emptied)
-        _refresh_totals(spark, root, affected)
     finally:
         records.unpersist()
 
 
-def _clear_partitions(spark: SparkSession, root: str, partitions: list[tuple[str, str | None]]) -> None:
-    """Empty partitions whose every record was replaced, by overwriting each with no rows."""
-    empty = spark.createDataFrame([], _records_schema(spark)).drop("dataset", "year")
-    for ds, yr in partitions:
-        if yr is None:
-            continue
-        view = "catchlake_empty_records"
-        empty.createOrReplaceTempView(view)
-        table = "catchlake_current_records"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _records_schema(spark).fields)
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (dataset, year) "
-                  f"LOCATION '{_path(root, 'current')}'")
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dataset = '{ds}', year = '{yr}') "
-                  f"SELECT * FROM {view}")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _refresh_totals(spark: SparkSession, root: str, affected: list[tuple[str, str | None]]) -> None:
-    """Recompute the per-year totals of the datasets and integer years a batch touched."""
-    keys = spark.createDataFrame(affected, "dataset string, year string") \
-        .select("dataset", year_int("year").alias("y")).where(F.col("y").isNotNull()).distinct()
-    key_rows = keys.collect()
-    if not key_rows:
-        return
-    cond = F.lit(False)
-    for r in key_rows:
-        cond = cond | ((F.col("dataset") == r["dataset"]) & (year_int("year") == r["y"]))
-    current = read_current(spark, root).where(cond)
-    totals = (current.select("dataset", year_int("year").alias("year"), measure("tonnes").alias("t"))
-              .groupBy("dataset", "year").agg(F.count(F.lit(1)).alias("n_records"), F.sum("t").alias("total_tonnes")))
-    # Keys with no records left get a zero row, which readers skip.
-    out = (keys.withColumnRenamed("y", "year").join(totals, ["dataset", "year"], "left")
-           .select(F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), "total_tonnes",
-                   "dataset", "year")
-           .checkpoint())
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "year").parquet(_path(root, "results", "yearly_totals")))
+def _clear_partitions(spark: SparkSession, root: str, partitions: list[tuple]) -> None:
+    """Empty partitions whose every record was replaced, by overwriting each with no rows."""
+    table, view = "catchlake_current_records", "catchlake_no_records"
+    spark.createDataFrame([], _records_ddl()).drop(*PARTITION_COLUMNS).createOrReplaceTempView(view)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({_records_ddl()}) USING parquet "
+              f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{_path(root, 'current')}'")
+    try:
+        for ds, yr, b in partitions:
+            year_spec = "year = NULL" if yr is None else f"year = {_sql_text(yr)}"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dataset = '{ds}', {year_spec}, bucket = {b}) "
+                      f"SELECT * FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
-                  max_files_per_trigger: int = 4) -> None:
+                  max_files_per_trigger: int = 4, buckets: int = DEFAULT_BUCKETS) -> None:
     """Process every landed file available now into ``<root>/current`` and the result tables.
 
     Restartable: the streaming checkpoint records finished micro-batches, and each
@@ -196,7 +233,7 @@ def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint:
     lines = (spark.readStream.schema(RAW_LINES_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
     query = (lines.writeStream
-             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, root))
+             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, root, buckets))
              .option("checkpointLocation", checkpoint or _path(root, "checkpoints", "ingest"))
              .trigger(availableNow=True)
              .start())

@@ -243,3 +243,38 @@ r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY n_rows DESC, raw_name
 SELECT c.raw_name, b.raw_name AS canonical, c.n_rows, r.n_variants
 FROM c JOIN r ON c.raw_name = r.raw_name JOIN r b ON b.k = c.k AND b.rn = 1
 """
+
+
+def _column_profile_sql() -> str:
+    from catchlake.datasets import SPECS
+    parts = []
+    for s in SPECS:
+        for c in s.columns:
+            parts.append(f"SELECT '{s.name}' AS dataset, '{c}' AS column_name, count(*) - count({c}) AS n_null, "
+                         f"count(DISTINCT {c}) AS n_distinct, min({c}) AS min_value, max({c}) AS max_value, "
+                         f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {s.table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+def _infer_types_sql() -> str:
+    from catchlake.datasets import SPECS
+    from catchlake.functions.sqltext import _MEASURE_RE
+    tokens = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+    parts = []
+    for s in SPECS:
+        for c in s.columns:
+            v = f"(CASE WHEN trim({c}) NOT IN ({tokens}) THEN trim({c}) END)"
+            is_long = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL)"
+            parts.append(
+                f"SELECT '{s.name}' AS dataset, '{c}' AS column_name, CASE "
+                f"WHEN count({v}) = 0 THEN 'string' "
+                f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT {is_long}) = 0 THEN 'bigint' "
+                f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '{_MEASURE_RE}')) = 0 "
+                f"THEN 'double' ELSE 'string' END AS inferred_type, count({v}) AS n_values FROM {s.table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+INFER_TYPES_SQL = _infer_types_sql()

@@ -319,3 +319,72 @@ def write_merged_records(records: DataFrame, root: str, zone: str = "current") -
     back = spark.read.schema(records.drop("dataset", "year").schema.add("dataset", "string").add("year", "string")) \
         .parquet(path)
     return back.select(*records.columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered under their names)
+# ---------------------------------------------------------------------------
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _kept_sql(spec: DatasetSpec) -> str:
+    return " AND ".join(f"{c} IS NOT NULL" for c in spec.required) or "TRUE"
+
+
+LAKE_INGEST_SQL = _sql_union([
+    f"SELECT '{s.name}' AS dataset, count(*) AS rows_in, count(*) FILTER (WHERE {_kept_sql(s)}) AS rows_out "
+    f"FROM {s.table}" for s in SPECS])
+
+PARTITION_INVENTORY_SQL = _sql_union([
+    f"SELECT '{s.name}' AS dataset, year, count(*) AS n_rows FROM {s.table} WHERE {_kept_sql(s)} GROUP BY year"
+    for s in SPECS])
+
+DEDUPE_CATCH_SQL = _sql_union([
+    f"SELECT '{s.name}' AS dataset, count(*) AS rows_in, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {s.table})) AS rows_out, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {s.table})) AS rows_removed FROM {s.table}"
+    for s in SPECS])
+
+
+def _bad_row_sql(spec: DatasetSpec) -> str:
+    from catchlake.functions.sqltext import T, V, year_number_sql
+    crit = [c for c in ("year", "tonnes", "fishing_entity") if c in spec.columns]
+    yn = year_number_sql("year")
+    parts = [" OR ".join(f"{c} IS NULL" for c in crit),
+             f"coalesce({yn} < 1950 OR {yn} > 2018, false)",
+             f"coalesce({T} < 0, false)", f"coalesce({V} < 0, false)",
+             "coalesce(fishing_sector NOT IN ('Industrial', 'Artisanal', 'Subsistence', 'Recreational'), false)",
+             "coalesce(catch_type NOT IN ('Landings', 'Discards'), false)",
+             "coalesce(reporting_status NOT IN ('Reported', 'Unreported'), false)"]
+    return "(" + " OR ".join(f"({p})" for p in parts) + ")"
+
+
+QUALITY_GATED_INGEST_SQL = _sql_union([
+    f"""SELECT '{s.name}' AS dataset, count(*) AS rows_in,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {s.table} WHERE NOT {_bad_row_sql(s)})) AS rows_clean,
+       count(*) FILTER (WHERE {_bad_row_sql(s)}) AS rows_quarantined,
+       count(*) FILTER (WHERE NOT {_bad_row_sql(s)})
+         - (SELECT count(*) FROM (SELECT DISTINCT * FROM {s.table} WHERE NOT {_bad_row_sql(s)}))
+         AS duplicates_dropped
+    FROM {s.table}""" for s in SPECS])
+
+_VIEW_SQL = {
+    "analytics_top10_fishing_countries": analytics.TOP_COUNTRIES_SQL,
+    "analytics_catch_trend_by_year": analytics.CATCH_TREND_SQL,
+    "analytics_sector_vs_reporting": analytics.SECTOR_REPORTING_SQL,
+    "analytics_top_species_high_seas": analytics.TOP_SPECIES_SQL,
+    "analytics_eez_by_decade": analytics.ZONE_BY_DECADE_SQL,
+}
+
+VIEW_REGISTER_SQL = _sql_union([f"SELECT '{v}' AS view_name, (SELECT count(*) FROM ({q})) AS n_rows"
+                                for v, q in _VIEW_SQL.items()])
+
+CURATED_MATERIALIZE_SQL = _sql_union([f"SELECT 'curated_{v}' AS table_name, (SELECT count(*) FROM ({q})) AS n_rows"
+                                      for v, q in _VIEW_SQL.items()])
+
+CATALOG_DISCOVER_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{s.name}_processed', '{c}', {i}, 'string', {'true' if c == s.partition_by else 'false'})"
+    for s in SPECS for i, c in enumerate(s.processed_columns, start=1)
+) + ") AS t(table_name, column_name, position, data_type, is_partition)"

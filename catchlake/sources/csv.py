@@ -62,6 +62,34 @@ def read_raw(spark: SparkSession, path: str, columns: tuple[str, ...] | None = N
     return reader.csv(path)
 
 
+def read_typed(spark: SparkSession, paths: dict[str, str],
+               null_tokens: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Load named CSV datasets with inferred column types, after mapping null tokens to NULL.
+
+    Types come from one aggregate pass per dataset (see
+    :func:`catchlake.operators.profile.infer_types`): a column is ``bigint`` when
+    every value is an integer that fits 64 bits, ``double`` when every value is
+    decimal or exponent notation, else ``string``.  Only the per-column verdicts
+    reach the driver.
+    """
+    from catchlake.operators import profile
+
+    tokens = null_tokens or profile.NULL_TOKENS
+    out = {}
+    for name, path in paths.items():
+        raw = read_raw(spark, path)
+        kinds = {r["column_name"]: r["inferred_type"]
+                 for r in profile.infer_types({name: raw}, tokens).collect()}
+        cols = []
+        for c in raw.columns:
+            value = F.when(~F.trim(F.col(c)).isin(*tokens), F.col(c))
+            if kinds[c] != "string":
+                value = F.trim(value).cast(kinds[c])
+            cols.append(value.alias(c))
+        out[name] = raw.select(*cols)
+    return out
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headered CSV that :func:`read_raw` reads back unchanged."""
     df.write.mode(mode).options(**csv_options(emptyValue='""')).csv(path)
@@ -206,3 +234,19 @@ def latest_copies(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> D
 def merge_deliveries(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
     """Current catch records: records of the last landed copy of every file name only."""
     return parse_lines(lines, specs).join(latest_copies(lines, specs), "file_path", "left_semi")
+
+
+def _header_check_sql() -> str:
+    cases = " ".join(f"WHEN '{s.name}' THEN '{_layout_header(s).lower()}'" for s in SPECS)
+    return rf"""
+WITH l AS (SELECT file_path, line_number, regexp_replace(line, '\r$', '') AS text,
+                  regexp_extract(file_path, '^raw/([^/]+)/', 1) AS dataset FROM raw_lines),
+h AS (SELECT file_path, lower(regexp_replace(text, '^\x{{FEFF}}', '')) AS head FROM l WHERE line_number = 1)
+SELECT l.file_path, any_value(l.dataset) AS dataset,
+       coalesce(any_value(h.head) = any_value(CASE l.dataset {cases} END), false) AS header_ok,
+       count(*) FILTER (WHERE l.line_number > 1 AND l.text <> '') AS n_data_lines
+FROM l LEFT JOIN h ON l.file_path = h.file_path GROUP BY l.file_path
+"""
+
+
+HEADER_CHECK_SQL = _header_check_sql()

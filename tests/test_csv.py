@@ -157,3 +157,25 @@ def test_csv_round_trip_keeps_text(spark):
     csv.write_csv(df, out)
     back = sorted((tuple(r) for r in csv.read_raw(spark, out, cols).collect()), key=repr)
     assert back == sorted(rows, key=repr)
+
+
+def test_read_raw_short_rows_quotes_and_typed_load(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    # Made-up catch lines: a discard one field short, a quoted comma, a doubled quote, null tokens.
+    text = "\n".join([
+        HEADER,
+        '2000,"Land, North",Industrial,Discards,Reported,trawl,,1.5',
+        '2001,"Say ""hi""",Artisanal,Landings,Reported,n/a,Other,2,10',
+        "NA,C,Industrial,Landings,Reported,x,Other,3,NULL",
+    ]) + "\n"
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write(text)
+    rows = {r.fishing_entity: r for r in csv.read_raw(spark, folder, GLOBAL_COLUMNS).collect()}
+    assert rows["Land, North"].landed_value is None and rows["Land, North"].end_use_type is None
+    assert rows['Say "hi"'].landed_value == "10"
+    typed = csv.read_typed(spark, {"global": folder})["global"]
+    kinds = dict(typed.dtypes)
+    assert kinds["year"] == "bigint" and kinds["tonnes"] == "double" and kinds["landed_value"] == "bigint"
+    assert kinds["gear_type"] == "string"
+    got = {r.fishing_entity: r for r in typed.collect()}
+    assert got["C"].year is None and got["C"].landed_value is None and got['Say "hi"'].gear_type is None

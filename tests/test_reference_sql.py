@@ -6,8 +6,11 @@ import os
 
 import pytest
 
+from catchlake import jobs
 from catchlake.datasets import load_datasets
 from catchlake.operators import analytics, dashboard, outliers, profile, trends
+from catchlake.plans import lake
+from catchlake.sources import csv
 
 from helpers import assert_same, duck
 
@@ -74,3 +77,27 @@ def test_matches_reference_sql(tables, name):
     datasets, con = tables
     build, sql, ordered = CASES[name]
     assert_same(build(datasets), sql, con, ordered=ordered)
+
+
+# Jobs that read a folder of tables (some write and read back their output).
+JOB_CASES = {
+    "column_profile": (jobs.column_profile, profile.COLUMN_PROFILE_SQL),
+    "csv_scan_inferred": (jobs.csv_scan_inferred, profile.INFER_TYPES_SQL),
+    "csv_header_check": (jobs.csv_header_check, csv.HEADER_CHECK_SQL),
+    "lake_ingest": (jobs.lake_ingest, lake.LAKE_INGEST_SQL),
+    "partition_inventory": (jobs.partition_inventory, lake.PARTITION_INVENTORY_SQL),
+    "dedupe_catch": (jobs.dedupe_catch, lake.DEDUPE_CATCH_SQL),
+    "quality_gated_ingest": (jobs.quality_gated_ingest, lake.QUALITY_GATED_INGEST_SQL),
+    "view_register": (jobs.view_register, lake.VIEW_REGISTER_SQL),
+    "curated_materialize": (jobs.curated_materialize, lake.CURATED_MATERIALIZE_SQL),
+    "catalog_discover": (jobs.catalog_discover, lake.CATALOG_DISCOVER_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir, "sf0.01")
+    job, sql = JOB_CASES[name]
+    assert_same(job(spark, folder), sql, duck(folder))

@@ -21,6 +21,18 @@ from catchlake.functions.sqltext import T, V, Y, decade_sql
 UNIDENTIFIED_TAXON = "Marine fishes nei"
 
 
+def _pre_aggregate(rows: DataFrame, keys: list[str], distinct_cols: list[str], sums: list[str]) -> DataFrame:
+    """Collapse rows to one per (keys, distinct columns) with partial sums.
+
+    Two or more distinct counts make Spark replicate every input row once per
+    distinct column (``Expand``) before the first shuffle.  Grouping first on the
+    keys plus the distinct columns — a small set for bounded vocabularies — lets
+    the expansion run on the collapsed rows instead of the raw ones.
+    """
+    return rows.groupBy(*keys, *distinct_cols).agg(*[F.sum(c).alias(c) for c in sums]) if sums \
+        else rows.select(*keys, *distinct_cols).distinct()
+
+
 def top_countries(global_df: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` fishing entities of all time by rounded total tonnes, with value and record count."""
     agg = (global_df.where(F.col("year").isNotNull())
@@ -88,9 +100,11 @@ FROM g ORDER BY total_tonnes DESC NULLS LAST
 def top_species(high_seas_df: DataFrame, k: int = 15, exclude: str = UNIDENTIFIED_TAXON) -> DataFrame:
     """Top ``k`` identified taxa of the high seas by rounded tonnes, with entity and year counts."""
     keys = ["common_name", "scientific_name", "commercial_group", "functional_group"]
-    agg = (high_seas_df.where(F.col("common_name").isNotNull() & (F.col("common_name") != exclude))
+    rows = (high_seas_df.where(F.col("common_name").isNotNull() & (F.col("common_name") != exclude))
+            .select(*keys, "fishing_entity", "year", measure("tonnes").alias("t")))
+    agg = (_pre_aggregate(rows, keys, ["fishing_entity", "year"], ["t"])
            .groupBy(*keys)
-           .agg(round_half_up(F.sum(measure("tonnes")), 2).alias("total_tonnes"),
+           .agg(round_half_up(F.sum("t"), 2).alias("total_tonnes"),
                 F.count_distinct("fishing_entity").alias("n_countries"),
                 F.count_distinct("year").alias("n_years")))
     return agg.orderBy(F.desc_nulls_last("total_tonnes"), *[F.asc_nulls_last(c) for c in keys]).limit(k)
@@ -114,7 +128,8 @@ def zone_by_decade(eez_df: DataFrame, min_tonnes: float = 1000.0, k: int = 50) -
     rows = eez_df.select(F.col("area_name").alias("zone"), decade(year_int("year")).alias("decade"),
                          measure("tonnes").alias("t"), measure("landed_value").alias("v"),
                          "scientific_name", "fishing_entity")
-    agg = (rows.groupBy("zone", "decade")
+    agg = (_pre_aggregate(rows, ["zone", "decade"], ["scientific_name", "fishing_entity"], ["t", "v"])
+           .groupBy("zone", "decade")
            .agg(F.sum("t").alias("t"), F.sum("v").alias("v"),
                 F.count_distinct("scientific_name").alias("n_species"),
                 F.count_distinct("fishing_entity").alias("n_countries"))
@@ -373,7 +388,8 @@ def taxon_year_span(eez_df: DataFrame, high_seas_df: DataFrame, lo: int = 1950,
     rows = (eez_df.select(*cols).unionByName(high_seas_df.select(*cols))
             .select("scientific_name", year_int("year").alias("y"), "area_name")
             .where(F.col("scientific_name").isNotNull() & F.col("y").between(lo, hi)))
-    return (rows.groupBy("scientific_name")
+    return (_pre_aggregate(rows, ["scientific_name"], ["y", "area_name"], [])
+            .groupBy("scientific_name")
             .agg(F.min("y").alias("first_year"), F.max("y").alias("last_year"),
                  F.count_distinct("y").alias("n_years"), F.count_distinct("area_name").alias("n_areas")))
 

@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from catchlake.datasets import load_datasets, read_table
-from catchlake.operators import analytics, approx, clustering, dashboard, outliers, profile, trends
+from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, outliers, profile, trends
 from catchlake.operators import quality
 from catchlake.operators.quality import suite as quality_suite
 from catchlake.plans import lake
@@ -316,6 +316,14 @@ def csv_malformed_rows(spark, tables_dir):
     return spark.read.parquet(path)
 
 
+def delivery_quality_by_batch(spark, tables_dir):
+    return deliveries.quality_by_batch(_raw_lines(spark, tables_dir))
+
+
+def redelivery_changes(spark, tables_dir):
+    return deliveries.redelivery_changes(_raw_lines(spark, tables_dir))
+
+
 def csv_scan_inferred(spark, tables_dir):
     return profile.infer_types(_tables(spark, tables_dir))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from catchlake.datasets import ALL_CATCH_COLUMNS
 from catchlake.functions import measure, year_int
-from catchlake.operators.quality.suite import violation_counts
+from catchlake.operators.quality.suite import layout_violation_counts
 from catchlake.sources import csv
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
@@ -146,7 +146,7 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
     try:
         # Quality counts of every landed copy, one log entry per batch.
         (records.groupBy("dataset")
-         .agg(F.count(F.lit(1)).alias("n_records"), *violation_counts(records, STREAM_RULES))
+         .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
          .write.mode("overwrite").parquet(_path(root, "results", "quality_counts", tag)))
 
         touched = records.groupBy("file_path").agg(

@@ -179,3 +179,23 @@ def test_read_raw_short_rows_quotes_and_typed_load(spark):
     assert kinds["gear_type"] == "string"
     got = {r.fishing_entity: r for r in typed.collect()}
     assert got["C"].year is None and got["C"].landed_value is None and got['Say "hi"'].gear_type is None
+
+
+def test_redelivery_changes_and_batch_quality(spark):
+    from catchlake.operators import deliveries
+    old, new = "raw/global/batch=1/g.csv", "raw/global/batch=2/g.csv"
+    files = {old: [HEADER, "2000,A,Industrial,Landings,Reported,x,Other,1,2",
+                   "2001,A,industrial,Landings,Reported,x,Other,5,2"],
+             new: [HEADER, "2000,A,Industrial,Landings,Reported,x,Other,1.5,2",
+                   "2001,A,industrial,Landings,Reported,x,Other,5,2", "2002,A,,,,,,,"],
+             "raw/global/batch=2/h.csv": ["year", "2000"]}
+    lines = lines_frame(spark, files)
+    ch = deliveries.redelivery_changes(lines).collect()
+    assert len(ch) == 1
+    r = ch[0]
+    assert (r.older_path, r.latest_path, r.n_lines_older, r.n_lines_latest, r.n_matched, r.n_tonnes_changed) == \
+        (old, new, 2, 3, 2, 1)
+    assert abs(r.tonnes_delta - 0.5) < 1e-12
+    q = {r.batch: r for r in deliveries.quality_by_batch(lines).collect()}
+    assert (q["1"].n_files, q["1"].n_records, q["1"].n_bad_sector) == (1, 2, 1)
+    assert (q["2"].n_files, q["2"].n_rejected_files, q["2"].n_records, q["2"].n_incomplete) == (2, 1, 3, 1)

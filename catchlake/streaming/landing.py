@@ -8,12 +8,17 @@ it stopped.
 ``ingest_stream`` keeps the processed zone equal to the current records: each
 micro-batch is applied by ``foreachBatch`` as an upsert that is safe to repeat.
 A small registry of accepted files (one row per landed file, written per batch)
-decides which copy of each file name counts — the one landed last — and only
-the (dataset, year) partitions touched by the batch are rewritten, with dynamic
-partition overwrite.  The rewritten partitions are checkpointed first, so a
-partition is never read and overwritten by the same plan.  Alongside, the job
-maintains per-year totals of the current records and appends per-batch
-quality-rule counts of every landed copy.
+decides which copy of each file name counts — the one landed last.  Records are
+stored partitioned by (dataset, year, bucket of the file name); a batch rewrites
+only the partitions that hold a copy of a file it brings, with dynamic partition
+overwrite, after checkpointing the new content so no partition is read and
+overwritten by the same plan.  The bucket count sets how much a correction
+rewrites: about (years of the file) × (a dataset-year) / buckets, so large lakes
+want many buckets.
+
+Yearly totals never rewrite anything: each accepted file's contribution per year
+is logged once, and the totals add up the contributions of the counting copies.
+Quality counts of every landed copy are logged per batch the same way.
 
 ``landing_volume_stream`` is a windowed streaming aggregation of arrival volume.
 """
@@ -73,30 +78,36 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_schema(spark, _records_ddl())).parquet(path).select(*order)
 
 
-_PARTIAL_DDL = ("n_records bigint, n_numeric bigint, sum_tonnes double, dataset string, year string, "
-                "bucket int, batch_id bigint")
+_FILE_TOTALS_DDL = ("file_path string, dataset string, year string, n_records bigint, n_numeric bigint, "
+                   "sum_tonnes double, batch_id bigint")
+
+
+def winners(spark: SparkSession, root: str) -> DataFrame:
+    """The counting copy of every file name seen so far: the accepted copy landed last."""
+    registry = spark.read.parquet(_path(root, "state", "files"))
+    return (registry.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w"))
+            .select("name", F.col("w.file_path").alias("file_path")))
 
 
 def read_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Records and unrounded tonnes per dataset and integer year of the current records.
 
-    The partial-totals log holds, per micro-batch, the new totals of each partition
-    it rewrote; the latest entry of each partition counts.
+    Each accepted file's contribution per stored year text is written once, when
+    the file lands; the totals add up the contributions of the counting copies.
+    A correction therefore never rewrites a total, and the sums stay exact.
     """
-    path = _path(root, "results", "partial_totals")
+    path = _path(root, "results", "file_totals")
     if not _exists(spark, path):
         return spark.createDataFrame([], "dataset string, year int, n_records bigint, total_tonnes double")
-    log = spark.read.schema(_schema(spark, _PARTIAL_DDL)).parquet(path)
-    latest = log.groupBy(*PARTITION_COLUMNS).agg(
-        F.max_by(F.struct("n_records", "n_numeric", "sum_tonnes"), "batch_id").alias("v"))
-    agg = (latest.select("dataset", year_int("year").alias("year"), "v.*")
+    contributions = spark.read.schema(_schema(spark, _FILE_TOTALS_DDL)).parquet(path)
+    counting = contributions.join(winners(spark, root).select("file_path"), "file_path", "left_semi")
+    agg = (counting.select("dataset", year_int("year").alias("year"), "n_records", "n_numeric", "sum_tonnes")
            .where(F.col("year").isNotNull())
            .groupBy("dataset", "year")
            .agg(F.sum("n_records").alias("n_records"), F.sum("n_numeric").alias("n_numeric"),
                 F.sum("sum_tonnes").alias("t")))
-    return agg.where(F.col("n_records") > 0).select(
-        "dataset", "year", F.col("n_records").cast("bigint").alias("n_records"),
-        F.when(F.col("n_numeric") > 0, F.col("t")).alias("total_tonnes"))
+    return agg.select("dataset", "year", F.col("n_records").cast("bigint").alias("n_records"),
+                      F.when(F.col("n_numeric") > 0, F.col("t")).alias("total_tonnes"))
 
 
 def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -149,6 +160,13 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
          .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
          .write.mode("overwrite").parquet(_path(root, "results", "quality_counts", tag)))
 
+        # Per-file contributions to the yearly totals, one log entry per batch.
+        (records.groupBy("file_path", "dataset", "year")
+         .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
+              F.sum(measure("tonnes")).alias("sum_tonnes"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(_path(root, "results", "file_totals", tag)))
+
         touched = records.groupBy("file_path").agg(
             F.collect_set("year").alias("years"), F.max(F.col("year").isNull()).alias("null_year"))
         entries = (headers.where(F.col("header_ok"))
@@ -160,9 +178,8 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
         entries.write.mode("overwrite").parquet(_path(root, "state", "files", tag))
 
         registry = spark.read.parquet(_path(root, "state", "files"))
-        winners = registry.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w")) \
-            .select("name", F.col("w.file_path").alias("winner"))
-        changed = winners.join(entries.select(F.col("file_path").alias("winner")), "winner", "left_semi")
+        best = winners(spark, root).withColumnRenamed("file_path", "winner")
+        changed = best.join(entries.select(F.col("file_path").alias("winner")), "winner", "left_semi")
         changed_rows = changed.collect()
         if not changed_rows:
             return
@@ -185,16 +202,6 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
         content = kept.unionByName(fresh).checkpoint()
         _write_partitions(content, _path(root, "current"))
 
-        # Partial totals of the rewritten partitions; emptied partitions get a zero row.
-        sums = content.groupBy(*PARTITION_COLUMNS).agg(
-            F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
-            F.sum(measure("tonnes")).alias("sum_tonnes"))
-        all_parts = spark.createDataFrame(affected, "dataset string, year string, bucket int")
-        partial = (all_parts.join(sums, [all_parts[c].eqNullSafe(sums[c]) for c in PARTITION_COLUMNS], "left")
-                   .select(F.coalesce(sums["n_records"], F.lit(0)).cast("bigint").alias("n_records"),
-                           F.coalesce(sums["n_numeric"], F.lit(0)).cast("bigint").alias("n_numeric"),
-                           sums["sum_tonnes"], *[all_parts[c] for c in PARTITION_COLUMNS]))
-        partial.coalesce(1).write.mode("overwrite").parquet(_path(root, "results", "partial_totals", tag))
         present = {tuple(r) for r in content.select(*PARTITION_COLUMNS).distinct().collect()}
         emptied = [p for p in affected if p not in present]
         if emptied:

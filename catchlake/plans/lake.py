@@ -8,6 +8,7 @@ same files, and every count it reports is read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,19 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def run_concurrently(tasks: list) -> list:
+    """Run independent Spark actions (one per dataset) from a few driver threads.
+
+    Each action is its own Spark job; submitting them together lets small
+    datasets share the executors instead of queueing, while a large dataset still
+    gets the whole cluster.  Errors propagate to the caller.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 4)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _drop_required_nulls(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.dropna(subset=list(spec.required)) if spec.required else df
 
@@ -51,12 +65,17 @@ def ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     read back from the written files.
     """
     spark = next(iter(datasets.values())).sparkSession
+    paths = {name: zone_path(root, "processed", name) for name in datasets}
+
+    def write(name: str):
+        spec = SPEC_BY_NAME[name]
+        return lambda: write_processed(_drop_required_nulls(datasets[name].select(*spec.columns), spec),
+                                       paths[name], spec.partition_by)
+
+    run_concurrently([write(name) for name in datasets])
     counts = []
     for name, df in datasets.items():
-        spec = SPEC_BY_NAME[name]
-        path = zone_path(root, "processed", name)
-        write_processed(_drop_required_nulls(df.select(*spec.columns), spec), path, spec.partition_by)
-        written = read_processed(spark, path, spec)
+        written = read_processed(spark, paths[name], SPEC_BY_NAME[name])
         counts.append(_count(df, "rows_in").crossJoin(_count(written, "rows_out"))
                       .select(F.lit(name).alias("dataset"), "rows_in", "rows_out"))
     return _union(counts)
@@ -255,17 +274,22 @@ def gated_ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     with the ids of the rules they break, to ``quarantine/``.  Both outputs are replaced on rerun.
     """
     spark = next(iter(datasets.values())).sparkSession
+
+    def write(name: str):
+        def run():
+            spec = SPEC_BY_NAME[name]
+            flagged = flag_violations(datasets[name].select(*spec.columns))
+            good = flagged.where(F.size("violations") == 0).drop("violations").dropDuplicates()
+            bad = flagged.where(F.size("violations") > 0)
+            write_processed(good, zone_path(root, "processed", name), spec.partition_by)
+            bad.write.mode("overwrite").parquet(zone_path(root, "quarantine", name))
+        return run
+
+    run_concurrently([write(name) for name in datasets])
     counts = []
     for name, df in datasets.items():
-        spec = SPEC_BY_NAME[name]
-        flagged = flag_violations(df.select(*spec.columns))
-        good = flagged.where(F.size("violations") == 0).drop("violations").dropDuplicates()
-        bad = flagged.where(F.size("violations") > 0)
-        clean_path, bad_path = zone_path(root, "processed", name), zone_path(root, "quarantine", name)
-        write_processed(good, clean_path, spec.partition_by)
-        bad.write.mode("overwrite").parquet(bad_path)
-        clean = read_processed(spark, clean_path, spec)
-        quarantined = spark.read.parquet(bad_path)
+        clean = read_processed(spark, zone_path(root, "processed", name), SPEC_BY_NAME[name])
+        quarantined = spark.read.parquet(zone_path(root, "quarantine", name))
         c = (_count(df, "rows_in").crossJoin(_count(clean, "rows_clean"))
              .crossJoin(_count(quarantined, "rows_quarantined")))
         counts.append(c.select(F.lit(name).alias("dataset"), "rows_in", "rows_clean", "rows_quarantined",
@@ -277,12 +301,16 @@ def gated_ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
 def dedupe(datasets: dict[str, DataFrame], root: str, zone: str = "deduplicated") -> DataFrame:
     """Write the distinct rows of each dataset (NULL equals NULL) partitioned by year; count what was removed."""
     spark = next(iter(datasets.values())).sparkSession
+
+    def write(name: str):
+        spec = SPEC_BY_NAME[name]
+        return lambda: write_processed(datasets[name].select(*spec.columns).dropDuplicates(),
+                                       zone_path(root, zone, name), spec.partition_by)
+
+    run_concurrently([write(name) for name in datasets])
     counts = []
     for name, df in datasets.items():
-        spec = SPEC_BY_NAME[name]
-        path = zone_path(root, zone, name)
-        write_processed(df.select(*spec.columns).dropDuplicates(), path, spec.partition_by)
-        out = read_processed(spark, path, spec)
+        out = read_processed(spark, zone_path(root, zone, name), SPEC_BY_NAME[name])
         counts.append(_count(df, "rows_in").crossJoin(_count(out, "rows_out"))
                       .select(F.lit(name).alias("dataset"), "rows_in", "rows_out",
                               (F.col("rows_in") - F.col("rows_out")).alias("rows_removed")))

@@ -8,6 +8,8 @@ import tempfile
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from catchlake.datasets import ALL_CATCH_COLUMNS, GLOBAL_COLUMNS, SPEC_BY_NAME
 from catchlake.sources import csv
@@ -199,3 +201,25 @@ def test_redelivery_changes_and_batch_quality(spark):
     q = {r.batch: r for r in deliveries.quality_by_batch(lines).collect()}
     assert (q["1"].n_files, q["1"].n_records, q["1"].n_bad_sector) == (1, 2, 1)
     assert (q["2"].n_files, q["2"].n_rejected_files, q["2"].n_records, q["2"].n_incomplete) == (2, 1, 3, 1)
+
+
+field_text = st.one_of(st.none(), st.text(alphabet='ab ,"x1.', max_size=8))
+
+
+def render(value, quoted):
+    """One CSV field as a delivering system writes it: quotes doubled inside quoted fields."""
+    if value is None:
+        return ""
+    if quoted or any(ch in value for ch in ',"') or value == "":
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.lists(field_text, min_size=9, max_size=9), st.booleans()), min_size=20, max_size=60))
+def test_parse_round_trips_rendered_records(spark, records):
+    lines = [HEADER] + [",".join(render(v, q) for v in vals) for vals, q in records]
+    parsed = sorted(csv.parse_lines(lines_frame(spark, {GOOD: lines})).collect(), key=lambda r: r.line_number)
+    assert len(parsed) == len(records)
+    for row, (vals, _) in zip(parsed, records):
+        assert [row[c] for c in GLOBAL_COLUMNS] == vals

@@ -21,6 +21,7 @@ def fresh_root() -> str:
 
 
 def frame(spark, rows, columns):
+    """Catch rows given as dicts (absent columns NULL); the values are made up for the test."""
     return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows],
                                  ", ".join(f"{c} string" for c in columns))
 

@@ -9,12 +9,13 @@ it stopped.
 micro-batch is applied by ``foreachBatch`` as an upsert that is safe to repeat.
 A small registry of accepted files (one row per landed file, written per batch)
 decides which copy of each file name counts — the one landed last.  Records are
-stored partitioned by (dataset, year, bucket of the file name); a batch rewrites
-only the partitions that hold a copy of a file it brings, with dynamic partition
-overwrite, after checkpointing the new content so no partition is read and
-overwritten by the same plan.  The bucket count sets how much a correction
-rewrites: about (years of the file) × (a dataset-year) / buckets, so large lakes
-want many buckets.
+stored partitioned by (dataset, year, batch): a batch writes its new records into
+partitions of its own, and a correction rewrites only the partitions of the
+earlier batches that hold the superseded copy, without it.  So the work of a
+batch is bounded by the batch sizes involved, never by a whole dataset-year.
+Writes use dynamic partition overwrite after checkpointing the new content, so
+no partition is read and overwritten by the same plan, and a replayed batch
+replaces its own partitions instead of adding to them.
 
 Yearly totals never rewrite anything: each accepted file's contribution per year
 is logged once, and the totals add up the contributions of the counting copies.
@@ -35,9 +36,8 @@ from catchlake.sources import csv
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
 RECORD_COLUMNS = ["file_path", "line_number", *[c for c in ALL_CATCH_COLUMNS if c != "year"]]
-PARTITION_COLUMNS = ["dataset", "year", "bucket"]
+PARTITION_COLUMNS = ["dataset", "year", "batch_id"]
 STREAM_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
-DEFAULT_BUCKETS = 8
 _SEP = "\u0001"
 _NULL_YEAR = "\u0000"
 
@@ -58,15 +58,7 @@ def _schema(spark: SparkSession, ddl: str):
 
 def _records_ddl() -> str:
     cols = [f"{c} bigint" if c == "line_number" else f"{c} string" for c in RECORD_COLUMNS]
-    return ", ".join(cols + ["dataset string", "year string", "bucket int"])
-
-
-def bucket_of(file_name, buckets: int = DEFAULT_BUCKETS) -> "F.Column":
-    """Bucket of a file name: records of one delivered file always share a bucket within a year.
-
-    The bucket count is fixed for the life of a store.
-    """
-    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
+    return ", ".join(cols + ["dataset string", "year string", "batch_id bigint"])
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -130,30 +122,29 @@ def _partition_filter(parts: list[tuple]) -> "F.Column":
     return _key(*[F.col(c) for c in PARTITION_COLUMNS]).isin([_key_text(*p) for p in parts])
 
 
-def _apply_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        _upsert(spark, batch, batch_id, root, buckets)
+        _upsert(spark, batch, batch_id, root)
     finally:
         batch.unpersist()
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the (dataset, year, bucket) partitions present in ``df``, one file each."""
+    """Replace exactly the (dataset, year, batch) partitions present in ``df``, one file each."""
     (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buckets: int) -> None:
+def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     tag = f"batch_id={batch_id}"
     headers = csv.file_headers(batch)
     # Rejected files and malformed lines, per batch (overwrite makes a replay idempotent).
     headers.where(~F.col("header_ok")).write.mode("overwrite").parquet(_path(root, "quarantine", "headers", tag))
     csv.malformed_lines(batch).write.mode("overwrite").parquet(_path(root, "quarantine", "malformed", tag))
 
-    records = (csv.parse_lines(batch)
-               .withColumn("bucket", bucket_of(csv.file_name_of(F.col("file_path")), buckets)).persist())
+    records = csv.parse_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
         # Quality counts of every landed copy, one log entry per batch.
         (records.groupBy("dataset")
@@ -164,7 +155,6 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
         (records.groupBy("file_path", "dataset", "year")
          .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
               F.sum(measure("tonnes")).alias("sum_tonnes"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(_path(root, "results", "file_totals", tag)))
 
         touched = records.groupBy("file_path").agg(
@@ -172,7 +162,6 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
         entries = (headers.where(F.col("header_ok"))
                    .select("file_path", "dataset", "landed_at",
                            csv.file_name_of(F.col("file_path")).alias("name"))
-                   .withColumn("bucket", bucket_of(F.col("name"), buckets))
                    .join(touched, "file_path", "left")
                    .withColumn("batch", F.lit(batch_id)))
         entries.write.mode("overwrite").parquet(_path(root, "state", "files", tag))
@@ -186,17 +175,19 @@ def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, buc
         changed_names = [r["name"] for r in changed_rows]
         winner_paths = [r["winner"] for r in changed_rows]
 
-        # Partitions holding records of any copy of a changed name: only those are rewritten.
+        # The batch's own partitions get the new records; the partitions of earlier
+        # batches that hold a superseded copy are rewritten without it.
         no_years = F.array().cast("array<string>")
-        copies = registry.where(F.col("name").isin(changed_names)).select(
+        superseded = registry.where(F.col("name").isin(changed_names) & ~F.col("file_path").isin(winner_paths))
+        old_parts = superseded.select(
             "dataset", F.explode(F.array_union(
                 F.coalesce("years", no_years),
                 F.when(F.col("null_year"), F.array(F.lit(None).cast("string"))).otherwise(no_years))).alias("year"),
-            "bucket")
-        affected = [tuple(r) for r in copies.distinct().collect()]
+            F.col("batch").cast("bigint").alias("batch_id"))
+        affected = [tuple(r) for r in old_parts.distinct().collect()]
         current = spark.read.schema(_schema(spark, _records_ddl())).parquet(_path(root, "current")) \
             if _exists(spark, _path(root, "current")) else spark.createDataFrame([], _records_ddl())
-        kept = (current.where(_partition_filter(affected))
+        kept = (current.where(_partition_filter(affected) & (F.col("batch_id") != batch_id))
                 .where(~csv.file_name_of(F.col("file_path")).isin(changed_names)))
         fresh = records.where(F.col("file_path").isin(winner_paths)).select(*current.columns)
         content = kept.unionByName(fresh).checkpoint()
@@ -224,14 +215,14 @@ def _clear_partitions(spark: SparkSession, root: str, partitions: list[tuple]) -
     try:
         for ds, yr, b in partitions:
             year_spec = "year = NULL" if yr is None else f"year = {_sql_text(yr)}"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dataset = '{ds}', {year_spec}, bucket = {b}) "
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dataset = '{ds}', {year_spec}, batch_id = {b}) "
                       f"SELECT * FROM {view}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
-                  max_files_per_trigger: int = 4, buckets: int = DEFAULT_BUCKETS) -> None:
+                  max_files_per_trigger: int = 4) -> None:
     """Process every landed file available now into ``<root>/current`` and the result tables.
 
     Restartable: the streaming checkpoint records finished micro-batches, and each
@@ -240,7 +231,7 @@ def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint:
     lines = (spark.readStream.schema(RAW_LINES_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
     query = (lines.writeStream
-             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, root, buckets))
+             .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, root))
              .option("checkpointLocation", checkpoint or _path(root, "checkpoints", "ingest"))
              .trigger(availableNow=True)
              .start())

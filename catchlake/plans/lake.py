@@ -217,31 +217,45 @@ SCAN_PREDICATES = {
 }
 
 
-def _files_read(df: DataFrame, with_partitions: bool) -> DataFrame:
-    files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"),
-                      *([F.coalesce(F.col("year"), F.lit("\u0000null")).alias("p")] if with_partitions else []))
-    per_file = files.groupBy("f").agg(F.first("s").alias("s"),
-                                      *([F.first("p").alias("p")] if with_partitions else []))
-    return per_file.agg(
-        (F.count_distinct("p") if with_partitions else F.lit(None)).cast("bigint").alias("partitions_read"),
-        F.count(F.lit(1)).alias("files_read"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("bytes_read"))
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def file_listing(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
+    """Files under ``path`` with their sizes, from a metadata-only listing (no file is opened).
+
+    With ``partition_by`` the partition value is decoded from each file's
+    ``<column>=<value>`` folder, so partition predicates can be evaluated on it.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.col("path").alias("file"), F.col("length").alias("bytes")))
+    if partition_by is None:
+        return files
+    raw = F.regexp_extract("file", f"/{partition_by}=([^/]*)/[^/]*$", 1)
+    # Folder names escape special characters as %XX; '+' is kept literally.
+    value = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    return files.withColumn(partition_by, F.when(raw != DEFAULT_PARTITION, value))
+
+
+def _files_read(files: DataFrame, partition_by: str | None) -> DataFrame:
+    parts = (F.count_distinct(F.coalesce(F.col(partition_by), F.lit("\u0000"))) if partition_by
+             else F.lit(None)).cast("bigint")
+    return files.agg(parts.alias("partitions_read"), F.count(F.lit(1)).alias("files_read"),
+                     F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes_read"))
 
 
 def scan_report(spark: SparkSession, root: str) -> DataFrame:
     """Files, partitions and bytes each benchmark query opens on each layout, and the share saved.
 
-    Only the partition predicate is applied, so the Parquet figures show partition
-    pruning; column pruning would lower them further (the bytes are an upper bound).
-    CSV is always read whole.
+    Works from a metadata-only file listing: the query's partition predicate is
+    applied to the partition values of the Parquet folders, exactly as Spark
+    prunes them, and no data file is opened.  Column pruning would lower the
+    Parquet bytes further (they are an upper bound).  CSV is always read whole.
     """
-    used = tuple(sorted({ds for ds, _ in SCAN_PREDICATES.values()}))
-    raw, processed = read_raw_zone(spark, root, used), read_processed_zone(spark, root, used)
     parts = []
     for qid, (ds, pred) in SCAN_PREDICATES.items():
-        csv_side = _files_read(raw[ds], with_partitions=False)
-        pq = processed[ds] if pred is None else processed[ds].where(pred())
-        pq_side = _files_read(pq, with_partitions=True)
+        csv_side = _files_read(file_listing(spark, zone_path(root, "raw", ds)), None)
+        listed = file_listing(spark, zone_path(root, "processed", ds), "year")
+        pq_side = _files_read(listed if pred is None else listed.where(pred()), "year")
         csv_bytes = csv_side.select(F.col("bytes_read").alias("csv_bytes"))
         parts.append(csv_side.select(F.lit(qid).alias("query_id"), F.lit("csv").alias("layout"), "partitions_read",
                                      "files_read", "bytes_read", F.lit(0.0).alias("pct_saved")))

@@ -146,3 +146,12 @@ def test_export_round_trip(spark, sf0001):
     res = quality.validate(load_datasets(spark, sf0001))
     back = lake.export_results(res, os.path.join(fresh_root(), "results"))
     assert multiset(back) == multiset(res)
+
+
+def test_file_listing_decodes_partition_values(spark):
+    path = os.path.join(fresh_root(), "processed", "global")
+    years = ["n/a", " 1987", "2010", None, "a+b", "100%", "19:88"]
+    write_processed(frame(spark, [{"year": y} for y in years], GLOBAL_COLUMNS), path)
+    listed = {r.year for r in lake.file_listing(spark, path, "year").collect()}
+    assert listed == set(years)
+    assert {r.year for r in read_processed(spark, path, GLOBAL).collect()} == set(years)

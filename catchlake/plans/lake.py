@@ -61,8 +61,8 @@ def ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each raw dataset to ``processed/<dataset>`` partitioned by year.
 
     Rows missing a required column (``year`` for ``global`` only) are dropped;
-    nothing else changes.  Returns (dataset, rows_in, rows_out), with rows_out
-    read back from the written files.
+    nothing else changes.  Returns (dataset, rows_in, rows_out): rows_out is read
+    back from the written files and rows_in adds the dropped rows to it.
     """
     spark = next(iter(datasets.values())).sparkSession
     paths = {name: zone_path(root, "processed", name) for name in datasets}
@@ -75,9 +75,19 @@ def ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     run_concurrently([write(name) for name in datasets])
     counts = []
     for name, df in datasets.items():
-        written = read_processed(spark, paths[name], SPEC_BY_NAME[name])
-        counts.append(_count(df, "rows_in").crossJoin(_count(written, "rows_out"))
-                      .select(F.lit(name).alias("dataset"), "rows_in", "rows_out"))
+        spec = SPEC_BY_NAME[name]
+        written = _count(read_processed(spark, paths[name], spec), "rows_out")
+        # rows_in = rows written + rows dropped; only the required columns are read
+        # again, so the raw files are not parsed a second time in full.
+        if spec.required:
+            missing = F.lit(False)
+            for c in spec.required:
+                missing = missing | F.col(c).isNull()
+            written = written.crossJoin(_count(df.select(*spec.required).where(missing), "dropped"))
+        else:
+            written = written.withColumn("dropped", F.lit(0).cast("bigint"))
+        counts.append(written.select(F.lit(name).alias("dataset"),
+                                     (F.col("rows_out") + F.col("dropped")).alias("rows_in"), "rows_out"))
     return _union(counts)
 
 

@@ -150,17 +150,36 @@ VIEW_NAMES = {
 }
 
 
-def publish_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the five analytic views over the processed zone; returns (view_name, n_rows)."""
-    processed = read_processed_zone(spark, root)
+def processed_tables(spark: SparkSession, root: str, database: str = "catch_lake",
+                     names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Declare ``<dataset>_processed`` catalog tables over the processed zone and return them.
+
+    Old definitions are replaced (files kept) and partitions are recovered, so the
+    tables read exactly what is in the zone and prune partitions through the catalog.
+    """
+    catalog.ensure_database(spark, database)
+    out = {}
+    for spec in SPECS:
+        if names is not None and spec.name not in names:
+            continue
+        name = f"{database}.{spec.name}_processed"
+        catalog.drop_table(spark, name)
+        catalog.register_processed(spark, name, zone_path(root, "processed", spec.name),
+                                   spec.processed_columns, spec.partition_by)
+        out[spec.name] = spark.table(name)
+    return out
+
+
+def publish_views(spark: SparkSession, root: str, database: str = "catch_lake") -> DataFrame:
+    """Register the five analytic views over the processed tables; returns (view_name, n_rows)."""
+    processed = processed_tables(spark, root, database, tuple({ds for ds, _ in VIEW_NAMES.values()}))
     catalog.register_views(spark, {v: fn(processed[ds]) for v, (ds, fn) in VIEW_NAMES.items()})
     return catalog.row_counts(spark, list(VIEW_NAMES), label="view_name")
 
 
 def materialize_views(spark: SparkSession, root: str, database: str = "catch_lake") -> DataFrame:
     """Store each analytic view's current answer in ``curated/<view>`` as table ``curated_<view>``."""
-    processed = read_processed_zone(spark, root)
-    catalog.ensure_database(spark, database)
+    processed = processed_tables(spark, root, database, tuple({ds for ds, _ in VIEW_NAMES.values()}))
     tables = []
     for view, (ds, fn) in VIEW_NAMES.items():
         name = f"{database}.curated_{view}"

@@ -155,3 +155,16 @@ def test_file_listing_decodes_partition_values(spark):
     listed = {r.year for r in lake.file_listing(spark, path, "year").collect()}
     assert listed == set(years)
     assert {r.year for r in read_processed(spark, path, GLOBAL).collect()} == set(years)
+
+
+def test_views_answer_sql_like_their_functions(spark, sf0001):
+    from catchlake.operators import analytics
+    root = fresh_root()
+    datasets = load_datasets(spark, sf0001)
+    lake.ingest(datasets, root).collect()
+    counts = {r.view_name: r.n_rows for r in lake.publish_views(spark, root, "views_test").collect()}
+    assert set(counts) == set(lake.VIEW_NAMES)
+    via_sql = [tuple(r) for r in spark.sql("SELECT * FROM analytics_top10_fishing_countries").collect()]
+    direct = [tuple(r) for r in analytics.top_countries(datasets["global"]).collect()]
+    assert via_sql == direct and counts["analytics_top10_fishing_countries"] == len(direct)
+    assert spark.table("views_test.global_processed").columns[-1] == "year"

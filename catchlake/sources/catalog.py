@@ -66,13 +66,24 @@ def declare_dataset(spark: SparkSession, database: str, spec: DatasetSpec, raw_p
     return raw_name, processed_name
 
 
-def partition_columns_of(df: DataFrame) -> list[str]:
-    """Partition column names of a path-based Parquet read, from its file paths' ``key=value`` folders."""
-    files = df.inputFiles()
-    if not files:
-        return []
-    parts = files[0].split("/")[:-1]
-    return [p.split("=", 1)[0] for p in parts if "=" in p]
+def partition_columns_of(spark: SparkSession, path: str) -> list[str]:
+    """Partition column names of a dataset folder, from its ``key=value`` sub-folders.
+
+    Walks down one folder per level, so it costs a listing per partition level,
+    not per file.
+    """
+    jvm = spark.sparkContext._jvm
+    current = jvm.org.apache.hadoop.fs.Path(path)
+    fs = current.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    while True:
+        dirs = [st.getPath() for st in fs.listStatus(current)
+                if st.isDirectory() and "=" in st.getPath().getName()
+                and not st.getPath().getName().startswith(("_", "."))]
+        if not dirs:
+            return names
+        names.append(dirs[0].getName().split("=", 1)[0])
+        current = dirs[0]
 
 
 def discover(spark: SparkSession, database: str, locations: dict[str, str]) -> DataFrame:
@@ -86,7 +97,7 @@ def discover(spark: SparkSession, database: str, locations: dict[str, str]) -> D
     rows = []
     for table, path in locations.items():
         found = spark.read.parquet(path)
-        partitions = partition_columns_of(found)
+        partitions = partition_columns_of(spark, path)
         data_cols = [(f.name, f.dataType.simpleString()) for f in found.schema.fields if f.name not in partitions]
         cols = ", ".join([f"{_q(n)} {t.upper()}" for n, t in data_cols] + [f"{_q(p)} STRING" for p in partitions])
         name = f"{database}.{table}"

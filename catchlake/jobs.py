@@ -197,6 +197,12 @@ def entity_name_resolution(spark, tables_dir):
     return profile.entity_name_resolution([t["global"], t["eez"], t["high_seas"]])
 
 
+def entity_variant_impact(spark, tables_dir):
+    """Tonnes recorded under non-canonical spellings of each entity that has variants."""
+    t = _tables(spark, tables_dir, "global", "eez", "high_seas")
+    return profile.variant_impact([t["global"], t["eez"], t["high_seas"]])
+
+
 def taxon_peak_decline(spark, tables_dir):
     """Each high-seas taxon's peak year and how far its latest tonnes fell from the peak."""
     return trends.taxon_peak_decline(_high_seas(spark, tables_dir))

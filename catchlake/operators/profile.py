@@ -178,6 +178,27 @@ def entity_name_resolution(frames: list[DataFrame], key: str = "fishing_entity")
                          F.count(F.lit(1)).over(w).alias("n_variants"))
 
 
+def variant_impact(frames: list[DataFrame], key: str = "fishing_entity") -> DataFrame:
+    """Per canonical entity with spelling variants: tonnes under the canonical and the other spellings.
+
+    Shows how much catch moves between entities once variants are resolved.  Works
+    on one row per distinct raw name (the name vocabulary), never on fact rows
+    beyond the first partial aggregate.
+    """
+    from catchlake.functions import measure, pct
+    rows = _union([f.select(F.col(key).alias("raw_name"), measure("tonnes").alias("t")) for f in frames])
+    tonnes = rows.where(F.col("raw_name").isNotNull()).groupBy("raw_name").agg(F.sum("t").alias("t"))
+    names = entity_name_resolution(frames, key).join(tonnes, "raw_name")
+    is_canonical = F.col("raw_name") == F.col("canonical")
+    agg = (names.where(F.col("n_variants") > 1).groupBy("canonical")
+           .agg(F.first("n_variants").alias("n_variants"),
+                F.coalesce(F.sum(F.when(is_canonical, F.col("t"))), F.lit(0.0)).alias("canonical_tonnes"),
+                F.coalesce(F.sum(F.when(~is_canonical, F.col("t"))), F.lit(0.0)).alias("variant_tonnes")))
+    total = F.col("canonical_tonnes") + F.col("variant_tonnes")
+    return agg.select("canonical", "n_variants", "canonical_tonnes", "variant_tonnes",
+                      pct(F.col("variant_tonnes"), total).alias("variant_pct"))
+
+
 DATASET_PROFILE_SQL = """
 SELECT 'global' AS dataset, count(*) AS n_rows, 9 AS n_columns FROM catch_global
 UNION ALL SELECT 'eez', count(*), 17 FROM catch_eez
@@ -278,3 +299,24 @@ def _infer_types_sql() -> str:
 
 
 INFER_TYPES_SQL = _infer_types_sql()
+
+
+def _variant_impact_sql() -> str:
+    from catchlake.functions.sqltext import T
+    return f"""
+WITH n AS (
+  SELECT fishing_entity AS raw_name, tonnes FROM catch_global
+  UNION ALL SELECT fishing_entity, tonnes FROM catch_eez
+  UNION ALL SELECT fishing_entity, tonnes FROM catch_high_seas),
+t AS (SELECT raw_name, sum({T}) AS t FROM n WHERE raw_name IS NOT NULL GROUP BY raw_name),
+r AS ({ENTITY_NAME_RESOLUTION_SQL}),
+j AS (SELECT r.raw_name, r.canonical, r.n_variants, t.t FROM r JOIN t ON r.raw_name = t.raw_name),
+a AS (SELECT canonical, any_value(n_variants) AS n_variants,
+             coalesce(sum(CASE WHEN raw_name = canonical THEN t END), 0) AS canonical_tonnes,
+             coalesce(sum(CASE WHEN raw_name <> canonical THEN t END), 0) AS variant_tonnes
+      FROM j WHERE n_variants > 1 GROUP BY canonical)
+SELECT *, variant_tonnes * 100.0 / NULLIF(canonical_tonnes + variant_tonnes, 0) AS variant_pct FROM a
+"""
+
+
+VARIANT_IMPACT_SQL = _variant_impact_sql()

@@ -84,3 +84,12 @@ def test_trend_slope_and_forecast(spark):
     assert set(slope) == {"A"} and abs(slope["A"].slope - 2.0) < 1e-9
     fc = {(r.fishing_entity, r.year): r.forecast_tonnes for r in trends.catch_forecast(df).collect()}
     assert abs(fc[("A", 2004)] - 13.0) < 1e-9 and fc[("Solo", 2001)] == 7.0
+
+
+def test_variant_impact(spark):
+    from catchlake.operators import profile
+    rows = [g(fishing_entity="Nor Land", tonnes="10"), g(fishing_entity="Nor Land", tonnes="5"),
+            g(fishing_entity="nor  land ", tonnes="5"), g(fishing_entity="Solo", tonnes="7")]
+    out = profile.variant_impact([frame(spark, rows, GLOBAL_COLUMNS)]).collect()
+    assert [(r.canonical, r.n_variants, r.canonical_tonnes, r.variant_tonnes, r.variant_pct) for r in out] == \
+        [("Nor Land", 2, 15.0, 5.0, 25.0)]

@@ -55,6 +55,8 @@ CASES = {
     "tonnes_outliers": (lambda d: outliers.tonnes_outliers(d["eez"]), outliers.TONNES_OUTLIERS_SQL, False),
     "entity_name_resolution": (lambda d: profile.entity_name_resolution([d["global"], d["eez"], d["high_seas"]]),
                                profile.ENTITY_NAME_RESOLUTION_SQL, False),
+    "entity_variant_impact": (lambda d: profile.variant_impact([d["global"], d["eez"], d["high_seas"]]),
+                              profile.VARIANT_IMPACT_SQL, False),
     "taxon_peak_decline": (lambda d: trends.taxon_peak_decline(d["high_seas"]), trends.TAXON_PEAK_DECLINE_SQL, False),
     "gear_mix_by_entity": (lambda d: analytics.gear_mix_by_entity(d["global"]), analytics.GEAR_MIX_BY_ENTITY_SQL, False),
     "orphan_entities": (lambda d: profile.orphan_entities(d), profile.ORPHAN_ENTITIES_SQL, False),

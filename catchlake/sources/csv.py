@@ -171,15 +171,19 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_check(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
-    """Per landed file: dataset, header verdict and number of non-empty data lines."""
-    counts = _data_lines(lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_data_lines"))
-    files = lines.select("file_path").distinct()
-    headers = file_headers(lines, specs)
-    out = (files.join(headers, "file_path", "left").join(counts, "file_path", "left")
-           .select("file_path", F.coalesce("dataset", dataset_of(F.col("file_path"))).alias("dataset"),
-                   F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-                   F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines")))
-    return out
+    """Per landed file: dataset, header verdict and number of non-empty data lines.
+
+    One aggregate over the lines grouped by file; the map-side partial aggregate
+    reduces every task to one row per file, so a very large file is no hot spot.
+    """
+    text = strip_cr(F.col("line"))
+    per_file = lines.groupBy("file_path").agg(
+        F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("header"),
+        F.count_if((F.col("line_number") > 1) & (text != "")).alias("n_data_lines"))
+    dataset = dataset_of(F.col("file_path"))
+    return per_file.select("file_path", dataset.alias("dataset"),
+                           F.coalesce(header_ok(dataset, F.col("header"), specs), F.lit(False)).alias("header_ok"),
+                           F.col("n_data_lines").cast("bigint").alias("n_data_lines"))
 
 
 def _accepted_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...]) -> DataFrame:

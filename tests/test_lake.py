@@ -168,3 +168,13 @@ def test_views_answer_sql_like_their_functions(spark, sf0001):
     direct = [tuple(r) for r in analytics.top_countries(datasets["global"]).collect()]
     assert via_sql == direct and counts["analytics_top10_fishing_countries"] == len(direct)
     assert spark.table("views_test.global_processed").columns[-1] == "year"
+
+
+def test_saved_report_is_headered_csv(spark, sf0001):
+    from catchlake.operators import quality
+    out = os.path.join(fresh_root(), "report")
+    back = lake.save_report(quality.validate(load_datasets(spark, sf0001)), out)
+    rows = back.collect()
+    assert len(rows) == 38 and len({r.run_at for r in rows}) == 1 and len({r.score for r in rows}) == 1
+    header = open(sorted(glob.glob(os.path.join(out, "part-*.csv")))[0]).readline().strip()
+    assert header.split(",")[:3] == ["id", "name", "severity"] and header.split(",")[-1] == "run_at"

@@ -102,8 +102,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         for batch in batches:
             id_arrow = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                tokens.append(np.append(own, END).astype("<u4"))
+                own = encoder.encode_ordinary(text.as_py() or "")
+                own.append(END)
+                tokens.append(np.array(own, "<u4"))
                 ids.append(doc)
                 held += len(tokens[-1])
                 if held >= GROUP_TOKENS:

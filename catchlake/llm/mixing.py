@@ -137,7 +137,9 @@ def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     cut = placed.withColumn("block", block).withColumn(
         "from", F.greatest(F.col("block") * BLOCK - F.col("start"), F.lit(0))).withColumn(
         "to", F.least((F.col("block") + 1) * BLOCK - F.col("start"), F.col("size")))
-    return cut.join(block_counts(docs.sparkSession, sources), ["source_no", "block"], "left").fillna(0, ["times"])
+    # The counts grow with the input, which the planner cannot tell from the few rows they are made from.
+    counts = block_counts(docs.sparkSession, sources).hint("merge")
+    return cut.join(counts, ["source_no", "block"], "left").fillna(0, ["times"])
 
 
 def mix(docs: DataFrame) -> DataFrame:

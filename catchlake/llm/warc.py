@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchlake.llm.common import staged
 from catchlake.session import new_run_dir
 
 #: Fields after the URL in a record's header line, by the version of the file.
@@ -67,7 +68,7 @@ def read_arc(content: bytes) -> Iterator[dict]:
 
 
 def _converted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["url", "date", "ip", "head", "payload", "payload_digest", "record_id"]
+    names = ["url", "date", "ip", "head", "payload", "payload_bytes", "payload_digest", "record_id"]
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             held, size = [], 0
@@ -76,7 +77,7 @@ def _converted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 date = record["date"].decode("latin-1").ljust(14, "0")
                 date = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z"
                 name = f"{path} {number}"
-                held.append((record["url"].decode("utf-8", "replace"), date, record["ip"].decode("latin-1"), head, payload,
+                held.append((record["url"].decode("utf-8", "replace"), date, record["ip"].decode("latin-1"), head, payload, len(payload),
                              hashlib.sha256(payload).hexdigest(), f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}"))
                 size += len(payload)
                 if size > 1 << 23:
@@ -92,18 +93,19 @@ def convert_arc(files: DataFrame) -> DataFrame:
     The identifier is made from the file's path and the record's place, so it is the same in every run.
     """
     return files.select("path", "content").mapInArrow(
-        _converted, "url string, date string, ip string, head binary, payload binary, payload_digest string, record_id string")
+        _converted, "url string, date string, ip string, head binary, payload binary, payload_bytes bigint, payload_digest string, record_id string")
 
 
 def with_types(records: DataFrame, order: Column) -> DataFrame:
     """Adds ``refers_to``: for a payload stored already, the record that has it.
 
     Of records with equal payloads the one with the smallest ``order`` is stored.  Copies are
-    found from digests, counted before they are shuffled.
+    found from digests, counted before they are shuffled.  What was found is written first, so
+    that the join sees its size: if that is small, no payload is shuffled.
     """
     keyed = records.withColumn("order", order)
-    firsts = keyed.where(F.octet_length("payload") >= SMALLEST_REVISIT).groupBy(F.col("payload_digest").alias("digest")).agg(
-        F.min("order").alias("first"), F.min_by("record_id", "order").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = staged(keyed.where(F.col("payload_bytes") >= SMALLEST_REVISIT).groupBy(F.col("payload_digest").alias("digest")).agg(
+        F.min("order").alias("first"), F.min_by("record_id", "order").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copies")
     return keyed.join(firsts, F.col("payload_digest") == F.col("digest"), "left").withColumn(
         "refers_to", F.when(F.col("order") != F.col("first"), F.col("first_id"))).drop("digest", "first", "first_id", "n", "order")
 
@@ -181,5 +183,5 @@ def catalogue(spark, path: str) -> DataFrame:
 def convert(files: DataFrame, order: Column) -> DataFrame:
     """Converts ARC files to WARC files in the session's shared folder and returns their catalogue."""
     path = new_run_dir(files.sparkSession, "warc")
-    write_warc(with_types(convert_arc(files), order), path)
+    write_warc(with_types(staged(convert_arc(files), "arc"), order), path)
     return catalogue(files.sparkSession, path)

@@ -66,29 +66,28 @@ def sampled_rule_rates(datasets: dict[str, DataFrame], fraction: float = 0.01, s
                        rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """Estimated failure percentage of row rules from a Bernoulli sample of each dataset.
 
-    Each row is kept with probability ``fraction``.  When a dataset's sample comes
-    out empty, the row with the smallest draw stands in, so every estimate rests
-    on at least one row.  One aggregate per dataset: no row reaches the driver.
+    Each row is kept with probability ``fraction``, and only kept rows are checked.  When a
+    dataset's sample comes out empty, one row of it stands in, so every estimate rests on at
+    least one row.  One aggregate per dataset: no row reaches the driver.
     """
     parts = []
     for name, df in datasets.items():
-        preds = {r.id: p for r, p in row_violations(df, rules) if r.id in rule_ids}
-        ids = [rid for rid in rule_ids if rid in preds]
-        u = F.rand(seed)
-        flagged = df.select(u.alias("u"), *[F.coalesce(preds[rid], F.lit(False)).alias(f"f{i}")
-                                            for i, rid in enumerate(ids)])
-        kept = F.col("u") < fraction
-        aggs = [F.count_if(kept).alias("m"),
-                F.min_by(F.struct(*[F.col(f"f{i}") for i in range(len(ids))]), F.col("u")).alias("first")]
-        aggs += [F.count_if(kept & F.col(f"f{i}")).alias(f"x{i}") for i in range(len(ids))]
-        agg = flagged.agg(*aggs)
+        ids = [r.id for r, _ in row_violations(df, rules) if r.id in rule_ids]
+        ids = [rid for rid in rule_ids if rid in ids]
+        sample = df.where(F.rand(seed) < fraction).withColumn("__drawn", F.lit(1)).unionByName(
+            df.limit(1).withColumn("__drawn", F.lit(0)))
+        preds = {r.id: F.coalesce(p, F.lit(False)) for r, p in row_violations(df, rules)}
+        drawn = F.col("__drawn") == 1
+        agg = sample.agg(F.count_if(drawn).alias("m"), F.count(F.lit(1)).alias("n"),
+                         *[F.count_if(drawn & preds[rid]).alias(f"x{i}") for i, rid in enumerate(ids)],
+                         *[F.count_if(~drawn & preds[rid]).alias(f"y{i}") for i, rid in enumerate(ids)])
         empty = F.col("m") == 0
         cells = []
         for i, rid in enumerate(ids):
-            fails = F.when(empty, F.col(f"first.f{i}").cast("bigint")).otherwise(F.col(f"x{i}"))
-            m = F.when(empty, F.lit(1)).otherwise(F.col("m"))
+            fails = F.when(empty, F.col(f"y{i}")).otherwise(F.col(f"x{i}"))
+            m = F.when(empty, F.col("n")).otherwise(F.col("m"))
             cells.append(F.struct(F.lit(rid).alias("rule_id"), m.cast("bigint").alias("sample_rows"),
-                                  (fails * 100.0 / m).alias("est_failed_pct")))
+                                  F.try_divide(fails * 100.0, m).alias("est_failed_pct")))
         parts.append(agg.select(F.inline(F.array(*cells))).select(F.lit(name).alias("dataset"), "*"))
     out = parts[0]
     for p in parts[1:]:

@@ -1,10 +1,8 @@
 """The quality suite runner, its score and the report tables.
 
-For each dataset the suite makes **one pass** over the rows: when the duplicate
-rule is active the rows are first grouped on every column (Spark combines
-identical rows map-side before the shuffle), and every row rule is then a
-weighted ``count_if`` over those groups, so completeness, ranges, domains and
-duplicates share one scan and one shuffle.  The referential rule joins the
+For each dataset all row rules are counted in one pass that shuffles no rows.
+Duplicates take a second pass, which groups the rows by a digest of all their
+columns, so only digests are shuffled.  The referential rule joins the
 distinct key sets of the child and parent datasets.  The result is a small lazy
 DataFrame: no fact row ever reaches the driver.
 """
@@ -17,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from catchlake.functions.partitioning import spread
 from catchlake.operators.quality.rules import DEFAULT_RULES, DUPLICATES, REFERENCE, ROW, Rule
 
 RESULT_SCHEMA = ("id string, name string, severity string, dataset string, total_rows bigint, "
@@ -46,6 +43,16 @@ def row_violations(df: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> li
     return [(r, r.violation(present)) for r, present in applicable_row_rules(df.columns, rules)]
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a whole row of texts; rows with equal digests are equal in every column.
+
+    Each value is written with its length, and NULL as a length of its own, so no two rows read alike.
+    """
+    values = [F.concat(F.coalesce(F.length(F.col(c).cast("string")), F.lit(-1)).cast("string"), F.lit(":"),
+                       F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in columns]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def _details(failed: Column, total: Column, describe: str) -> Column:
     share = F.coalesce(F.try_divide(failed * 100.0, F.when(total != 0, total)), F.lit(0.0))
     return F.format_string("%,d of %,d (%.1f%%): %s", failed, total, share, F.lit(describe))
@@ -56,7 +63,7 @@ def _status(failed: Column, on_fail: str) -> Column:
 
 
 def _dataset_results(dataset: str, df: DataFrame, rules: tuple[Rule, ...], order_base: int) -> DataFrame | None:
-    """Result rows of the row and duplicate rules for one dataset, from a single aggregate."""
+    """Result rows of the row and duplicate rules for one dataset, as one row of counts."""
     picked = []
     for i, r in enumerate(rules):
         if r.kind == ROW:
@@ -68,25 +75,21 @@ def _dataset_results(dataset: str, df: DataFrame, rules: tuple[Rule, ...], order
     if not picked:
         return None
 
-    df = spread(df)
-    if any(r.kind == DUPLICATES for _, r, _ in picked):
-        base = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-        weight = F.col("__copies")
-    else:
-        base, weight = df, F.lit(1)
-
-    def wsum(pred: Column | None) -> Column:
-        return F.coalesce(F.sum(weight if pred is None else F.when(pred, weight)), F.lit(0)).cast("bigint")
+    def total(pred: Column | None, name: str) -> Column:
+        return (F.count(F.lit(1)) if pred is None else F.count_if(pred)).cast("bigint").alias(name)
 
-    aggs = [wsum(None).alias("__rows")]
+    aggs, surplus = [total(None, "__rows")], None
     for j, (_, r, present) in enumerate(picked):
         if r.kind == DUPLICATES:
-            aggs.append(F.coalesce(F.sum(weight - 1), F.lit(0)).cast("bigint").alias(f"__f{j}"))
-            aggs.append(wsum(None).alias(f"__t{j}"))
+            copies = df.groupBy(row_digest(df.columns).alias("__digest")).agg(F.count(F.lit(1)).alias("__copies"))
+            surplus = copies.agg(F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias(f"__f{j}"))
+            aggs.append(total(None, f"__t{j}"))
         else:
-            aggs.append(wsum(r.violation(present)).alias(f"__f{j}"))
-            aggs.append(wsum(r.counted(present) if r.counted else None).alias(f"__t{j}"))
-    counts = base.agg(*aggs)
+            aggs.append(total(r.violation(present), f"__f{j}"))
+            aggs.append(total(r.counted(present) if r.counted else None, f"__t{j}"))
+    counts = df.agg(*aggs)
+    if surplus is not None:
+        counts = counts.crossJoin(surplus)  # one row each
 
     structs = []
     for j, (i, r, present) in enumerate(picked):

@@ -192,7 +192,7 @@ FROM p JOIN l ON p.scientific_name = l.scientific_name AND l.rn = 1 WHERE p.rn =
 
 
 def catch_forecast(global_df: DataFrame, horizon: int = 5, lo: int = 1950, hi: int = 2018) -> DataFrame:
-    """Linear-trend forecast of each entity's yearly tonnes for the ``horizon`` years after its last year.
+    """Linear-trend forecast of each entity's yearly tonnes for the ``horizon`` years after the table's last.
 
     The trend is the least-squares line through the entity's yearly totals
     (``regr_slope`` / ``regr_intercept``, one aggregate per entity).  Forecasts are
@@ -206,8 +206,10 @@ def catch_forecast(global_df: DataFrame, horizon: int = 5, lo: int = 1950, hi: i
                 F.avg("total_tonnes").alias("mean_tonnes"),
                 F.regr_slope(F.col("total_tonnes"), x).alias("slope"),
                 F.regr_intercept(F.col("total_tonnes"), x).alias("intercept")))
-    steps = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    target = F.col("last_year") + F.col("step")
+    # All entities are forecast for the same years, which start after the last one with any catch.
+    last = F.max("last_year").over(Window.partitionBy())
+    steps = fit.withColumn("last", last).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    target = F.col("last") + F.col("step")
     line = F.coalesce(F.col("intercept") + F.col("slope") * target.cast("double"), F.col("mean_tonnes"))
     return steps.select("fishing_entity", target.alias("year"),
                         F.greatest(line, F.lit(0.0)).alias("forecast_tonnes"),

@@ -11,17 +11,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catchlake.datasets import SPEC_BY_NAME, SPECS, DatasetSpec
 from catchlake.functions import year_int
+from catchlake.functions.sqltext import spark_sql
 from catchlake.operators import analytics
 from catchlake.operators.quality import suite as quality_suite
 from catchlake.operators.quality.rules import DEFAULT_RULES, Rule
 from catchlake.sources import catalog
 from catchlake.sources.csv import read_options, read_raw, write_csv
-from catchlake.sources.parquet import read_processed, write_processed
+from catchlake.sources.parquet import read_processed, write_partitioned, write_processed
 
 
 def zone_path(root: str, zone: str, dataset: str | None = None) -> str:
@@ -61,33 +62,26 @@ def ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each raw dataset to ``processed/<dataset>`` partitioned by year.
 
     Rows missing a required column (``year`` for ``global`` only) are dropped;
-    nothing else changes.  Returns (dataset, rows_in, rows_out): rows_out is read
-    back from the written files and rows_in adds the dropped rows to it.
+    nothing else changes.  An empty partition text raises an error, because no folder
+    can hold it.  Returns (dataset, rows_in, rows_out): rows_in is counted while the input
+    is read, rows_out from the files written.
     """
     spark = next(iter(datasets.values())).sparkSession
     paths = {name: zone_path(root, "processed", name) for name in datasets}
 
+    read = {name: Observation(f"{name} input") for name in datasets}
+
     def write(name: str):
         spec = SPEC_BY_NAME[name]
-        return lambda: write_processed(_drop_required_nulls(datasets[name].select(*spec.columns), spec),
-                                       paths[name], spec.partition_by)
+        rows = datasets[name].select(*spec.columns).observe(read[name], F.count(F.lit(1)).alias("rows_in"))
+        return lambda: write_processed(_drop_required_nulls(rows, spec), paths[name], spec.partition_by)
 
     run_concurrently([write(name) for name in datasets])
     counts = []
-    for name, df in datasets.items():
-        spec = SPEC_BY_NAME[name]
-        written = _count(read_processed(spark, paths[name], spec), "rows_out")
-        # rows_in = rows written + rows dropped; only the required columns are read
-        # again, so the raw files are not parsed a second time in full.
-        if spec.required:
-            missing = F.lit(False)
-            for c in spec.required:
-                missing = missing | F.col(c).isNull()
-            written = written.crossJoin(_count(df.select(*spec.required).where(missing), "dropped"))
-        else:
-            written = written.withColumn("dropped", F.lit(0).cast("bigint"))
+    for name in datasets:
+        written = _count(read_processed(spark, paths[name], SPEC_BY_NAME[name]), "rows_out")
         counts.append(written.select(F.lit(name).alias("dataset"),
-                                     (F.col("rows_out") + F.col("dropped")).alias("rows_in"), "rows_out"))
+                                     F.lit(read[name].get["rows_in"]).cast("bigint").alias("rows_in"), "rows_out"))
     return _union(counts)
 
 
@@ -135,9 +129,10 @@ def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_processed(spark: SparkSession, root: str, database: str = "catch_lake") -> DataFrame:
-    """Register every processed dataset from its files and list columns, types and partition flags."""
-    return catalog.discover(spark, database, {f"{s.name}_processed": zone_path(root, "processed", s.name)
-                                              for s in SPECS})
+    """Register every dataset folder of the processed zone and list columns, types and partition flags."""
+    return catalog.discover(spark, database, {
+        f"{name}_processed": zone_path(root, "processed", name)
+        for name in catalog.dataset_folders(spark, zone_path(root, "processed"))})
 
 
 # Catalog names of the analytic views and the functions that compute them.
@@ -150,6 +145,16 @@ VIEW_NAMES = {
 }
 
 
+# The same views as query text, which a catalog view needs.
+VIEW_SQL = {
+    "analytics_top10_fishing_countries": analytics.TOP_COUNTRIES_SQL,
+    "analytics_catch_trend_by_year": analytics.CATCH_TREND_SQL,
+    "analytics_sector_vs_reporting": analytics.SECTOR_REPORTING_SQL,
+    "analytics_top_species_high_seas": analytics.TOP_SPECIES_SQL,
+    "analytics_eez_by_decade": analytics.ZONE_BY_DECADE_SQL,
+}
+
+
 def processed_tables(spark: SparkSession, root: str, database: str = "catch_lake",
                      names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Declare ``<dataset>_processed`` catalog tables over the processed zone and return them.
@@ -171,10 +176,13 @@ def processed_tables(spark: SparkSession, root: str, database: str = "catch_lake
 
 
 def publish_views(spark: SparkSession, root: str, database: str = "catch_lake") -> DataFrame:
-    """Register the five analytic views over the processed tables; returns (view_name, n_rows)."""
-    processed = processed_tables(spark, root, database, tuple({ds for ds, _ in VIEW_NAMES.values()}))
-    catalog.register_views(spark, {v: fn(processed[ds]) for v, (ds, fn) in VIEW_NAMES.items()})
-    return catalog.row_counts(spark, list(VIEW_NAMES), label="view_name")
+    """Create the five analytic views over the processed tables in the catalog; returns (view_name, n_rows)."""
+    processed_tables(spark, root, database, tuple({ds for ds, _ in VIEW_NAMES.values()}))
+    catalog.register_views(spark, {
+        f"{database}.{view}": spark_sql(VIEW_SQL[view]).replace(
+            f"FROM {SPEC_BY_NAME[ds].table}", f"FROM {database}.{ds}_processed")
+        for view, (ds, _) in VIEW_NAMES.items()})
+    return catalog.row_counts(spark, [f"{database}.{view}" for view in VIEW_NAMES], label="view_name")
 
 
 def materialize_views(spark: SparkSession, root: str, database: str = "catch_lake") -> DataFrame:
@@ -374,7 +382,7 @@ def export_results(results: DataFrame, path: str) -> DataFrame:
 def save_report(results: DataFrame, path: str, run_at: datetime | None = None) -> DataFrame:
     """Write the quality report (rows, score, run time) as headered CSV and return it read back."""
     spark = results.sparkSession
-    stamp = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    stamp = run_at or datetime.now(timezone.utc)
     rep = quality_suite.report(results, stamp)
     write_csv(rep.coalesce(1), path)
     schema = rep.schema
@@ -385,8 +393,7 @@ def write_merged_records(records: DataFrame, root: str, zone: str = "current") -
     """Write current catch records per dataset partitioned by year, replacing earlier output."""
     spark = records.sparkSession
     path = zone_path(root, zone)
-    (records.hint("rebalance", "dataset", "year").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("dataset", "year").parquet(path))
+    write_partitioned(records, path, "dataset", "year")
     back = spark.read.schema(records.drop("dataset", "year").schema.add("dataset", "string").add("year", "string")) \
         .parquet(path)
     return back.select(*records.columns)

@@ -32,10 +32,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_raw(spark: SparkSession, name: str, path: str, columns: tuple[str, ...]) -> None:
-    """Declare a CSV table over ``path`` with text columns bound by the header's names."""
+    """Declare a CSV table over ``path`` with text columns; a file with another header is an error when read."""
     cols = ", ".join(f"{_q(c)} STRING" for c in columns)
     spark.sql(f"""CREATE TABLE {name} ({cols}) USING csv
-                  OPTIONS (header 'true', quote '"', escape '"', mode 'PERMISSIVE',
+                  OPTIONS (header 'true', enforceSchema 'false', quote '"', escape '"', mode 'PERMISSIVE',
                            ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
                            nullValue '\\u0000')
                   LOCATION {_lit(path)}""")
@@ -119,10 +119,18 @@ def count_partitions(spark: SparkSession, name: str) -> int:
     return spark.sql(f"SHOW PARTITIONS {name}").count()
 
 
-def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
-    """Create or replace a named view for each DataFrame so SQL can query it."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+def register_views(spark: SparkSession, views: dict[str, str]) -> None:
+    """Create or replace a catalog view for each query text, for every session to use."""
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def dataset_folders(spark: SparkSession, zone: str) -> list[str]:
+    """Names of the dataset folders that lie in a zone, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(f.getPath().getName() for f in listed
+                  if f.isDirectory() and not f.getPath().getName().startswith(("_", ".")))
 
 
 def materialize(df: DataFrame, name: str, path: str) -> None:

@@ -13,16 +13,17 @@ generated code on every executor and no line crosses into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from catchlake.datasets import ALL_CATCH_COLUMNS, SPECS, DatasetSpec
-from catchlake.functions.partitioning import spread
 
-# One field: a quoted run (doubled quotes inside) or an unquoted run without commas,
-# always preceded by a comma (the line is read with a comma put in front).
-_FIELD = r',("(?:[^"]|"")*+"|[^,"]*+)'
+# One field: quoted parts and plain characters in any order, always preceded by a
+# comma (the line is read with a comma put in front).
+_FIELD = r',((?:"[^"]*+"|[^,"])*+)'
 _BOM = "\ufeff"
 
 
@@ -110,7 +111,7 @@ def file_name_of(file_path: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _layout_header(spec: DatasetSpec) -> str:
@@ -132,17 +133,15 @@ def raw_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A raw field's value: enclosing quotes removed, a doubled quote is one quote, empty unquoted → NULL."""
-    return (F.when(field.startswith('"'),
+    """A raw field's value: enclosing quotes removed, a doubled quote in them is one quote, empty unquoted → NULL.
+
+    Quotes that do not enclose the whole field are part of its text.
+    """
+    return (F.when(field.rlike(r'\A"([^"]|"")*+"\z'),
                    F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
             .when(field == "", F.lit(None).cast("string")).otherwise(field))
 
 
-def split_fields(line: Column) -> Column:
-    """All field values of a CSV line (see :func:`raw_fields` and :func:`unquote`)."""
-    return F.transform(raw_fields(line), unquote)
-
-
 def unclosed_quote(line: Column) -> Column:
     """True when the line ends inside a quoted field (an odd number of quote characters)."""
     return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
@@ -186,36 +185,40 @@ def header_check(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> Da
                            F.col("n_data_lines").cast("bigint").alias("n_data_lines"))
 
 
-def _accepted_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...]) -> DataFrame:
-    """Non-empty data lines of files whose header is accepted, with their parsed fields.
+def _parsed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...], headers: DataFrame | None,
+                  keep: Callable[[Column], Column]) -> DataFrame:
+    """Non-empty data lines of files whose header is accepted, with their fields, where ``keep`` holds.
 
+    ``keep`` tests a struct of the line's fields, whether a quote stays open, and the layout's
+    width.  It runs inside the generator that makes these, so each line is split once.
     The per-file header table has one row per file; Spark broadcasts it when it is
     small and shuffles otherwise.
     """
-    ok_files = file_headers(lines, specs).where(F.col("header_ok")).select("file_path", "dataset")
-    data = _data_lines(spread(lines)).join(ok_files, "file_path", "inner")
-    return (data.withColumn("fields", raw_fields(F.col("text")))
-            .withColumn("unclosed", unclosed_quote(F.col("text")))
-            .withColumn("width", _layout_width(F.col("dataset"), specs)))
+    headers = file_headers(lines, specs) if headers is None else headers
+    ok_files = headers.where(F.col("header_ok")).select("file_path", "dataset")
+    parsed = F.struct(raw_fields(F.col("text")).alias("fields"), unclosed_quote(F.col("text")).alias("unclosed"),
+                      _layout_width(F.col("dataset"), specs).alias("width"))
+    return _data_lines(lines).join(ok_files, "file_path", "inner").select(
+        "file_path", "line_number", "dataset", "text", F.inline(F.filter(F.array(parsed), keep)))
 
 
-def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
+def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
+                    headers: DataFrame | None = None) -> DataFrame:
     """Data lines of accepted files that cannot be parsed: unclosed quotes or too many fields."""
-    parsed = _accepted_lines(lines, specs)
-    reason = (F.when(F.col("unclosed"), "unclosed_quote")
-              .when(F.size("fields") > F.col("width"), "too_many_fields"))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("file_path", "line_number", F.col("text").alias("line"), "reason"))
+    bad = _parsed_lines(lines, specs, headers, lambda p: p["unclosed"] | (F.size(p["fields"]) > p["width"]))
+    return bad.select("file_path", "line_number", F.col("text").alias("line"),
+                      F.when(F.col("unclosed"), "unclosed_quote").otherwise("too_many_fields").alias("reason"))
 
 
 def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
-                keep_landed_at: bool = False) -> DataFrame:
+                headers: DataFrame | None = None) -> DataFrame:
     """Catch records of landed lines: one row per well-formed data line of an accepted file.
 
     Fields bind to the dataset's layout by position; missing trailing fields are
-    NULL and columns the layout lacks are NULL.
+    NULL and columns the layout lacks are NULL.  ``headers`` gives the files' header
+    verdicts (see :func:`file_headers`) when their first lines are not among ``lines``.
     """
-    parsed = _accepted_lines(lines, specs).where(~F.col("unclosed") & (F.size("fields") <= F.col("width")))
+    parsed = _parsed_lines(lines, specs, headers, lambda p: ~p["unclosed"] & (F.size(p["fields"]) <= p["width"]))
     cols = []
     for c in ALL_CATCH_COLUMNS:
         # Position of the column in the line's layout, NULL where the layout lacks it.
@@ -224,8 +227,7 @@ def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
             if c in s.columns:
                 pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
         cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
-    extra = ["landed_at"] if keep_landed_at else []
-    return parsed.select("file_path", "line_number", "dataset", *cols, *extra)
+    return parsed.select("file_path", "line_number", "dataset", *cols)
 
 
 def latest_copies(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:

@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catchlake.datasets import DatasetSpec
 from catchlake.sources.csv import string_schema
 
 
-def write_processed(df: DataFrame, path: str, partition_by: str = "year") -> None:
-    """Replace the dataset at ``path`` with Parquet partitioned by ``partition_by``.
+def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the files at ``path`` with Parquet partitioned by text columns.
 
     Static overwrite replaces the whole folder, so partitions absent from ``df``
-    disappear.  ``rebalance`` on the partition column groups each year's rows into
-    few files, and adaptive execution splits a hot year over several tasks instead
-    of sending it to one.  NULL partition values go to the default partition.
+    disappear.  ``rebalance`` on the partition columns groups each partition's rows into
+    few files, and adaptive execution splits a hot one over several tasks instead
+    of sending it to one.  NULL partition values go to the default partition; an
+    empty text would be read back as NULL, so it is an error.
     """
-    (df.hint("rebalance", partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(partition_by).parquet(path))
+    named = {c: F.when(F.col(c) == "", F.raise_error(F.lit(f"{c} is an empty text, which no partition can hold")))
+             .otherwise(F.col(c)) for c in partition_by}
+    (df.withColumns(named).hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
+
+
+def write_processed(df: DataFrame, path: str, partition_by: str = "year") -> None:
+    """Replace the dataset at ``path`` with Parquet partitioned by ``partition_by``."""
+    write_partitioned(df, path, partition_by)
 
 
 def read_processed(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:

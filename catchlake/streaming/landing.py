@@ -5,21 +5,18 @@ landing folder; the file source picks them up in micro-batches and the
 streaming checkpoint records which files are done, so a restart resumes where
 it stopped.
 
-``ingest_stream`` keeps the processed zone equal to the current records: each
-micro-batch is applied by ``foreachBatch`` as an upsert that is safe to repeat.
-A small registry of accepted files (one row per landed file, written per batch)
-decides which copy of each file name counts — the one landed last.  Records are
-stored partitioned by (dataset, year, batch): a batch writes its new records into
-partitions of its own, and a correction rewrites only the partitions of the
-earlier batches that hold the superseded copy, without it.  So the work of a
-batch is bounded by the batch sizes involved, never by a whole dataset-year.
-Writes use dynamic partition overwrite after checkpointing the new content, so
-no partition is read and overwritten by the same plan, and a replayed batch
-replaces its own partitions instead of adding to them.
-
-Yearly totals never rewrite anything: each accepted file's contribution per year
-is logged once, and the totals add up the contributions of the counting copies.
-Quality counts of every landed copy are logged per batch the same way.
+``ingest_stream`` applies each micro-batch by ``foreachBatch``.  A batch only ever
+writes folders of its own, so running it again after a failure replaces them:
+
+* the header verdict of every file whose first line arrived,
+* the records of its lines, partitioned by dataset and year,
+* lines that cannot be parsed, and the batch's share of the running counts,
+* lines of files whose first line has not arrived yet; the next batch takes them up.
+
+A file may therefore arrive in any number of parts and in any order.  Which copy of a
+re-delivered file counts is decided when records are read, by a join with the small
+table of files: the last landed one.  Nothing written is ever rewritten, so a batch costs
+what its own lines cost.
 
 ``landing_volume_stream`` is a windowed streaming aggregation of arrival volume.
 """
@@ -33,13 +30,13 @@ from catchlake.datasets import ALL_CATCH_COLUMNS
 from catchlake.functions import measure, year_int
 from catchlake.operators.quality.suite import layout_violation_counts
 from catchlake.sources import csv
+from catchlake.sources.parquet import write_partitioned
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
-RECORD_COLUMNS = ["file_path", "line_number", *[c for c in ALL_CATCH_COLUMNS if c != "year"]]
-PARTITION_COLUMNS = ["dataset", "year", "batch_id"]
 STREAM_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
-_SEP = "\u0001"
-_NULL_YEAR = "\u0000"
+HEADERS_DDL = "file_path string, dataset string, landed_at timestamp, header_ok boolean"
+RECORDS_DDL = ", ".join(["file_path string", "line_number bigint", *(f"{c} string" for c in ALL_CATCH_COLUMNS if c != "year"),
+                         "batch_id bigint", "dataset string", "year string"])
 
 
 def _path(root: str, *parts: str) -> str:
@@ -52,32 +49,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
-def _records_ddl() -> str:
-    cols = [f"{c} bigint" if c == "line_number" else f"{c} string" for c in RECORD_COLUMNS]
-    return ", ".join(cols + ["dataset string", "year string", "batch_id bigint"])
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet files below ``path``, or no rows where nothing was written yet."""
+    return spark.read.schema(ddl).parquet(path) if _exists(spark, path) else spark.createDataFrame([], ddl)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current records kept by :func:`ingest_stream`, in csv_scan's column order."""
-    path = _path(root, "current")
-    order = ["file_path", "line_number", "dataset", *ALL_CATCH_COLUMNS]
-    if not _exists(spark, path):
-        return spark.createDataFrame([], _records_ddl()).select(*order)
-    return spark.read.schema(_schema(spark, _records_ddl())).parquet(path).select(*order)
+    """The current records: those of the last landed copy of every file name, in csv_scan's column order."""
+    records = _read(spark, _path(root, "records"), RECORDS_DDL)
+    return records.join(winners(spark, root), "file_path", "left_semi").select(
+        "file_path", "line_number", "dataset", *ALL_CATCH_COLUMNS)
 
 
 _FILE_TOTALS_DDL = ("file_path string, dataset string, year string, n_records bigint, n_numeric bigint, "
-                   "sum_tonnes double, batch_id bigint")
+                    "sum_tonnes double")
 
 
 def winners(spark: SparkSession, root: str) -> DataFrame:
     """The counting copy of every file name seen so far: the accepted copy landed last."""
-    registry = spark.read.parquet(_path(root, "state", "files"))
-    return (registry.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w"))
+    accepted = _read(spark, _path(root, "state", "headers"), HEADERS_DDL).where("header_ok").withColumn(
+        "name", csv.file_name_of(F.col("file_path")))
+    return (accepted.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w"))
             .select("name", F.col("w.file_path").alias("file_path")))
 
 
@@ -88,10 +80,7 @@ def read_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     the file lands; the totals add up the contributions of the counting copies.
     A correction therefore never rewrites a total, and the sums stay exact.
     """
-    path = _path(root, "results", "file_totals")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "dataset string, year int, n_records bigint, total_tonnes double")
-    contributions = spark.read.schema(_schema(spark, _FILE_TOTALS_DDL)).parquet(path)
+    contributions = _read(spark, _path(root, "results", "file_totals"), _FILE_TOTALS_DDL)
     counting = contributions.join(winners(spark, root).select("file_path"), "file_path", "left_semi")
     agg = (counting.select("dataset", year_int("year").alias("year"), "n_records", "n_numeric", "sum_tonnes")
            .where(F.col("year").isNotNull())
@@ -109,121 +98,58 @@ def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return log.groupBy("dataset").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
 
-def _key(*cols) -> "F.Column":
-    return F.concat_ws(_SEP, *[F.coalesce(c.cast("string"), F.lit(_NULL_YEAR)) for c in cols])
-
-
-def _key_text(*values) -> str:
-    return _SEP.join(_NULL_YEAR if v is None else str(v) for v in values)
-
-
-def _partition_filter(parts: list[tuple]) -> "F.Column":
-    """Flat IN over the partition key: Spark evaluates it per folder and opens only those listed."""
-    return _key(*[F.col(c) for c in PARTITION_COLUMNS]).isin([_key_text(*p) for p in parts])
-
-
 def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
     batch = batch.persist()
+    records = None
     try:
-        _upsert(spark, batch, batch_id, root)
+        lines, headers = _with_headers(batch, batch_id, root)
+        csv.malformed_lines(lines, headers=headers).write.mode("overwrite").parquet(
+            _path(root, "quarantine", "malformed", f"batch_id={batch_id}"))
+        records = csv.parse_lines(lines, headers=headers).persist()
+        _write_records(records, batch_id, root)
     finally:
         batch.unpersist()
+        if records is not None:
+            records.unpersist()
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the (dataset, year, batch) partitions present in ``df``, one file each."""
-    (df.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
-
+def _with_headers(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
+    """The lines to process now, with earlier ones that waited, and the verdicts on their files' headers.
 
-def _upsert(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    The table of all files is read only if some line's header is not in this batch.
+    """
+    spark = batch.sparkSession
+    verdicts = csv.file_headers(batch)
+    verdicts.write.mode("overwrite").parquet(_path(root, "state", "headers", f"batch_id={batch_id}"))
+    verdicts.where(~F.col("header_ok")).write.mode("overwrite").parquet(
+        _path(root, "quarantine", "headers", f"batch_id={batch_id}"))
+    lines = batch.unionByName(_read(spark, _path(root, "state", "waiting", f"batch_id={batch_id - 1}"), RAW_LINES_SCHEMA))
+    late = lines.join(verdicts, "file_path", "left_anti")
+    if late.isEmpty():
+        return lines, verdicts
+    known = _read(spark, _path(root, "state", "headers"), HEADERS_DDL)
+    late.join(known, "file_path", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(
+        _path(root, "state", "waiting", f"batch_id={batch_id}"))
+    return lines, known
+
+
+def _write_records(records: DataFrame, batch_id: int, root: str) -> None:
     tag = f"batch_id={batch_id}"
-    headers = csv.file_headers(batch)
-    # Rejected files and malformed lines, per batch (overwrite makes a replay idempotent).
-    headers.where(~F.col("header_ok")).write.mode("overwrite").parquet(_path(root, "quarantine", "headers", tag))
-    csv.malformed_lines(batch).write.mode("overwrite").parquet(_path(root, "quarantine", "malformed", tag))
-
-    records = csv.parse_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-    try:
-        # Quality counts of every landed copy, one log entry per batch.
-        (records.groupBy("dataset")
-         .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
-         .write.mode("overwrite").parquet(_path(root, "results", "quality_counts", tag)))
-
-        # Per-file contributions to the yearly totals, one log entry per batch.
-        (records.groupBy("file_path", "dataset", "year")
-         .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
-              F.sum(measure("tonnes")).alias("sum_tonnes"))
-         .write.mode("overwrite").parquet(_path(root, "results", "file_totals", tag)))
-
-        touched = records.groupBy("file_path").agg(
-            F.collect_set("year").alias("years"), F.max(F.col("year").isNull()).alias("null_year"))
-        entries = (headers.where(F.col("header_ok"))
-                   .select("file_path", "dataset", "landed_at",
-                           csv.file_name_of(F.col("file_path")).alias("name"))
-                   .join(touched, "file_path", "left")
-                   .withColumn("batch", F.lit(batch_id)))
-        entries.write.mode("overwrite").parquet(_path(root, "state", "files", tag))
-
-        registry = spark.read.parquet(_path(root, "state", "files"))
-        best = winners(spark, root).withColumnRenamed("file_path", "winner")
-        changed = best.join(entries.select(F.col("file_path").alias("winner")), "winner", "left_semi")
-        changed_rows = changed.collect()
-        if not changed_rows:
-            return
-        changed_names = [r["name"] for r in changed_rows]
-        winner_paths = [r["winner"] for r in changed_rows]
-
-        # The batch's own partitions get the new records; the partitions of earlier
-        # batches that hold a superseded copy are rewritten without it.
-        no_years = F.array().cast("array<string>")
-        superseded = registry.where(F.col("name").isin(changed_names) & ~F.col("file_path").isin(winner_paths))
-        old_parts = superseded.select(
-            "dataset", F.explode(F.array_union(
-                F.coalesce("years", no_years),
-                F.when(F.col("null_year"), F.array(F.lit(None).cast("string"))).otherwise(no_years))).alias("year"),
-            F.col("batch").cast("bigint").alias("batch_id"))
-        affected = [tuple(r) for r in old_parts.distinct().collect()]
-        current = spark.read.schema(_schema(spark, _records_ddl())).parquet(_path(root, "current")) \
-            if _exists(spark, _path(root, "current")) else spark.createDataFrame([], _records_ddl())
-        kept = (current.where(_partition_filter(affected) & (F.col("batch_id") != batch_id))
-                .where(~csv.file_name_of(F.col("file_path")).isin(changed_names)))
-        fresh = records.where(F.col("file_path").isin(winner_paths)).select(*current.columns)
-        content = kept.unionByName(fresh).checkpoint()
-        _write_partitions(content, _path(root, "current"))
-
-        present = {tuple(r) for r in content.select(*PARTITION_COLUMNS).distinct().collect()}
-        emptied = [p for p in affected if p not in present]
-        if emptied:
-            _clear_partitions(spark, root, emptied)
-    finally:
-        records.unpersist()
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _clear_partitions(spark: SparkSession, root: str, partitions: list[tuple]) -> None:
-    """Empty partitions whose every record was replaced, by overwriting each with no rows."""
-    table, view = "catchlake_current_records", "catchlake_no_records"
-    spark.createDataFrame([], _records_ddl()).drop(*PARTITION_COLUMNS).createOrReplaceTempView(view)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({_records_ddl()}) USING parquet "
-              f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{_path(root, 'current')}'")
-    try:
-        for ds, yr, b in partitions:
-            year_spec = "year = NULL" if yr is None else f"year = {_sql_text(yr)}"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dataset = '{ds}', {year_spec}, batch_id = {b}) "
-                      f"SELECT * FROM {view}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # Quality counts of every landed copy.
+    (records.groupBy("dataset")
+     .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
+     .write.mode("overwrite").parquet(_path(root, "results", "quality_counts", tag)))
+    # Per-file contributions to the yearly totals.
+    (records.groupBy("file_path", "dataset", "year")
+     .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
+          F.sum(measure("tonnes")).alias("sum_tonnes"))
+     .write.mode("overwrite").parquet(_path(root, "results", "file_totals", tag)))
+    write_partitioned(records, _path(root, "records", tag), "dataset", "year")
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
                   max_files_per_trigger: int = 4) -> None:
-    """Process every landed file available now into ``<root>/current`` and the result tables.
+    """Process every landed file available now into ``<root>/records`` and the result tables.
 
     Restartable: the streaming checkpoint records finished micro-batches, and each
     batch's writes are idempotent, so a batch re-run after a failure changes nothing.

@@ -223,3 +223,16 @@ def test_parse_round_trips_rendered_records(spark, records):
     assert len(parsed) == len(records)
     for row, (vals, _) in zip(parsed, records):
         assert [row[c] for c in GLOBAL_COLUMNS] == vals
+
+
+def test_quotes_inside_fields_and_doubled_carriage_return(spark):
+    """Lines made up for the test: quotes that do not enclose a field, and two carriage returns."""
+    lines = [",".join(GLOBAL_COLUMNS), '2000,Land "A" North,x', '2001,a"b,c"d,"e ""f"", g"', "2002,E,x\r\r", '2003,"",x']
+    got = {r.year: (r.fishing_entity, r.fishing_sector) for r in csv.parse_lines(lines_frame(spark, {GOOD: lines})).collect()}
+    assert got == {"2000": ('Land "A" North', "x"), "2001": ('a"b,c"d', 'e "f", g'), "2002": ("E", "x\r"), "2003": ("", "x")}
+
+
+def test_each_line_is_split_once(spark):
+    lines = lines_frame(spark, {GOOD: [",".join(GLOBAL_COLUMNS), "2000,A"]})
+    plan = csv.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

@@ -164,9 +164,13 @@ def test_views_answer_sql_like_their_functions(spark, sf0001):
     lake.ingest(datasets, root).collect()
     counts = {r.view_name: r.n_rows for r in lake.publish_views(spark, root, "views_test").collect()}
     assert set(counts) == set(lake.VIEW_NAMES)
-    via_sql = [tuple(r) for r in spark.sql("SELECT * FROM analytics_top10_fishing_countries").collect()]
-    direct = [tuple(r) for r in analytics.top_countries(datasets["global"]).collect()]
-    assert via_sql == direct and counts["analytics_top10_fishing_countries"] == len(direct)
+    other = spark.newSession()
+    for view, (dataset, function) in lake.VIEW_NAMES.items():
+        via_sql = other.sql(f"SELECT * FROM views_test.{view}")
+        direct = function(datasets[dataset])
+        assert via_sql.columns == direct.columns
+        assert [r[:3] for r in via_sql.collect()] == [r[:3] for r in direct.collect()]
+        assert counts[view] == direct.count()
     assert spark.table("views_test.global_processed").columns[-1] == "year"
 
 

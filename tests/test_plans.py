@@ -14,7 +14,10 @@ def test_suite_scans_each_dataset_once(spark, sf0001):
     datasets = load_datasets(spark, sf0001)
     row_rules = tuple(r for r in quality.DEFAULT_RULES if r.kind in ("row", "duplicates"))
     plan = plan_of(quality.validate(datasets, row_rules))
-    assert plan.count("FileScan parquet") == 4
+    assert plan.count("FileScan parquet") == 8  # row rules, and duplicates by digest
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffled) >= 4 and all("(_groupingexpression" in line for line in shuffled)
+    assert "unhex(sha2" in plan
 
 
 def test_no_python_udfs_in_catalogue_queries(spark, sf0001):

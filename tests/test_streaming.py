@@ -7,6 +7,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from catchlake.datasets import GLOBAL_COLUMNS
@@ -74,6 +75,28 @@ def test_stream_upserts_redeliveries_and_restarts(spark):
     assert sorted((r.file_path, r.year, r.tonnes) for r in landing.read_current(spark, root).collect()) == got
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10])
+def test_files_in_parts_and_headers_late(spark, files_per_batch):
+    """Lines made up for the test: one file arrives in three parts, its header last, around its re-delivery."""
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    files = files_v1()
+    rows = [(path, n, line, at) for path, (lines, at) in files.items() for n, line in enumerate(lines, start=1)]
+    first, again = "raw/global/batch=1/a.csv", "raw/global/batch=2/a.csv"
+    parts = [[r for r in rows if r[0] == again and r[1] == 2], [r for r in rows if r[0] == first and r[1] == 3],
+             [r for r in rows if r[0] == first and r[1] == 2], [r for r in rows if r[0] == again and r[1] != 2],
+             [r for r in rows if r[0] not in (first, again)], [r for r in rows if r[0] == first and r[1] == 1]]
+    expected = sorted(map(tuple, csv.merge_deliveries(spark.createDataFrame(rows, landing.RAW_LINES_SCHEMA)).collect()), key=str)
+    for stop in (3, 6):  # the stream ends and starts again in between
+        for i in range(stop - 3, stop):
+            out = os.path.join(root, "landing", f"part{i}")
+            spark.createDataFrame(parts[i], landing.RAW_LINES_SCHEMA).coalesce(1).write.parquet(out)
+            for f in os.listdir(out):
+                os.utime(os.path.join(out, f), (time.time() - 1000 + i,) * 2)
+        landing.ingest_stream(spark, glob_landing(root), root, max_files_per_trigger=files_per_batch)
+    assert sorted(map(tuple, landing.read_current(spark, root).collect()), key=str) == expected
+    assert landing.read_quality_counts(spark, root).first().n_records == 6
+
+
 def test_late_older_copy_does_not_replace_newer(spark):
     root = tempfile.mkdtemp(prefix="run-stream-")
     files = files_v1()

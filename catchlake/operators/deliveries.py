@@ -16,8 +16,8 @@ from catchlake.functions import measure
 from catchlake.operators.quality.suite import VIOLATION_COLUMNS, layout_violation_counts
 from catchlake.sources import csv
 
-# Row rules reported per delivery (the value rule needs no landed copy to differ).
-DELIVERY_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
+# Row rules reported per delivery.
+DELIVERY_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-04", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
 
 
 def batch_of(file_path):

@@ -49,16 +49,23 @@ def fingerprint(paths: Iterable[str]) -> int:
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
 
 
+def _text(value) -> str:
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value)
+
+
 def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """``(role, text)`` per turn, or None for a layout without mapping.  A null text is empty."""
+    """``(role, text)`` per turn, or None for a layout without mapping.
+
+    A null or missing text is empty; numbers and truth values keep their JSON form.
+    """
     mapping = MAPPINGS.get(fingerprint(field_paths(record)))
     if mapping is None:
         return None
     if "fields" in mapping:
-        return [(role, record[field] or "") for field, role in mapping["fields"]]
+        return [(role, _text(record[field])) for field, role in mapping["fields"]]
     names = mapping.get("names", {})
-    return [(names.get(turn[mapping["role"]], turn[mapping["role"]]) or "", turn[mapping["text"]] or "")
-            for turn in record[mapping["each"]]]
+    turns = [(_text(turn.get(mapping["role"])), _text(turn.get(mapping["text"]))) for turn in record[mapping["each"]]]
+    return [(names.get(role, role), text) for role, text in turns]
 
 
 def escape(text: str) -> str:

@@ -25,10 +25,12 @@ def test_layouts_give_the_same_turns(spark):
         {"completion": "a", "prompt": "q"},
         {"instruction": "q", "output": "a"},
         {"unknown": "q"},
+        {"messages": [{"role": "user", "content": 7}, {"role": None, "content": None}, {"content": "a"}]},
     ]
     rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(9, None), (10, "[]")]
     found = {r.conv_id: r for r in chat_format.format_chats(spark.createDataFrame(rows, "conv_id bigint, record string")).collect()}
     assert len({found[i].formatted for i in range(4)}) == 1
     assert [found[i].formatted for i in (4, 9, 10)] == [None] * 3
+    assert chat_format.parse(found[5].formatted) == [("user", "7"), ("", ""), ("", "a")]
     text = found[0].formatted
     assert [text[a:b] for a, b in zip(found[0].loss_starts, found[0].loss_ends)] == ["a"]

@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from catchlake.datasets import load_datasets, read_table
-from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, outliers, profile, trends
+from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, outliers, profile, stocks, trends
 from catchlake.operators import quality
 from catchlake.operators.quality import suite as quality_suite
 from catchlake.plans import lake
@@ -213,6 +213,16 @@ def gear_mix_by_entity(spark, tables_dir):
     return analytics.gear_mix_by_entity(_global(spark, tables_dir))
 
 
+def stock_status_by_year(spark, tables_dir):
+    """How many fish stocks are developing, exploited, overexploited or collapsed in each year."""
+    return stocks.stock_status_by_year(_tables(spark, tables_dir, "fishing_entity")["fishing_entity"])
+
+
+def unidentified_catch_allocation(spark, tables_dir):
+    """Catch that names no taxon, spread over the taxa caught in the same area and year."""
+    return stocks.unidentified_catch_allocation(_eez(spark, tables_dir), _high_seas(spark, tables_dir))
+
+
 def approx_entities_by_year(spark, tables_dir):
     """Estimated number of active entities per year (HyperLogLog)."""
     return approx.approx_entities_by_year(_global(spark, tables_dir))

@@ -49,8 +49,9 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     """
     copies = (csv.file_headers(lines).where(F.col("header_ok"))
               .withColumn("name", csv.file_name_of(F.col("file_path"))))
-    latest = copies.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w")) \
-        .select("name", F.col("w.file_path").alias("latest_path"))
+    latest = copies.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w"),
+                                          F.count_distinct("file_path").alias("n_copies")) \
+        .where("n_copies > 1").select("name", F.col("w.file_path").alias("latest_path"))
     older = (copies.join(latest, "name").where(F.col("file_path") != F.col("latest_path"))
              .select("name", "dataset", F.col("file_path").alias("older_path"), "latest_path"))
     records = (csv.parse_lines(lines).select("file_path", "line_number", "tonnes")

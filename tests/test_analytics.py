@@ -83,7 +83,9 @@ def test_trend_slope_and_forecast(spark):
     slope = {r.fishing_entity: r for r in trends.entity_trend_slope(df).collect()}
     assert set(slope) == {"A"} and abs(slope["A"].slope - 2.0) < 1e-9
     fc = {(r.fishing_entity, r.year): r.forecast_tonnes for r in trends.catch_forecast(df).collect()}
-    assert abs(fc[("A", 2004)] - 13.0) < 1e-9 and fc[("Solo", 2001)] == 7.0
+    # Both are forecast for the five years after the table's last, though Solo's own history ends earlier.
+    assert set(fc) == {(name, year) for name in ("A", "Solo") for year in range(2004, 2009)}
+    assert abs(fc[("A", 2004)] - 13.0) < 1e-9 and fc[("Solo", 2004)] == 7.0
 
 
 def test_variant_impact(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from catchlake import jobs
 from catchlake.datasets import load_datasets
-from catchlake.operators import analytics, dashboard, outliers, profile, trends
+from catchlake.operators import analytics, dashboard, outliers, profile, stocks, trends
 from catchlake.plans import lake
 from catchlake.sources import csv
 
@@ -59,6 +59,10 @@ CASES = {
                               profile.VARIANT_IMPACT_SQL, False),
     "taxon_peak_decline": (lambda d: trends.taxon_peak_decline(d["high_seas"]), trends.TAXON_PEAK_DECLINE_SQL, False),
     "gear_mix_by_entity": (lambda d: analytics.gear_mix_by_entity(d["global"]), analytics.GEAR_MIX_BY_ENTITY_SQL, False),
+    "stock_status_by_year": (lambda d: stocks.stock_status_by_year(d["fishing_entity"]),
+                             stocks.STOCK_STATUS_BY_YEAR_SQL, False),
+    "unidentified_catch_allocation": (lambda d: stocks.unidentified_catch_allocation(d["eez"], d["high_seas"]),
+                                      stocks.UNIDENTIFIED_CATCH_ALLOCATION_SQL, False),
     "orphan_entities": (lambda d: profile.orphan_entities(d), profile.ORPHAN_ENTITIES_SQL, False),
     "dataset_profile": (lambda d: profile.dataset_profile(d), profile.DATASET_PROFILE_SQL, False),
     "label_standardize": (lambda d: profile.label_standardize(d), profile.LABEL_STANDARDIZE_SQL, False),

@@ -82,7 +82,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     """
     host, path = split_url(url_col)
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path")).withColumn("key", _key(F.col("host")))
-    sample = sorted(r["key"] for r in urls.orderBy(F.xxhash64("page_id", "key")).limit(BOUND_SAMPLE).select("key").collect())
+    # Every partition sends its own candidates, so they are thinned first to about twice the sample.
+    draw, step = F.xxhash64("page_id", "key"), max(1, pages.count() // (2 * BOUND_SAMPLE))
+    sample = sorted(r["key"] for r in urls.where(F.pmod(draw, F.lit(step)) == 0).orderBy(draw).limit(BOUND_SAMPLE)
+                    .select("key").collect())
     parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bounds = [sample[i * len(sample) // parts] for i in range(1, parts)] if sample else []
     id_type = urls.schema["page_id"].dataType.simpleString()

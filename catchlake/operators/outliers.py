@@ -1,82 +1,51 @@
 """Exact order statistics per group without holding a group in one task.
 
 The median and the median absolute deviation need the k-th smallest value of a
-group.  A window partitioned by the group would put a hot group (a third of all
-rows) into one task, so instead the rows are range-partitioned and sorted on
-(group, value) across all tasks; a hot group then spans many balanced
-partitions.  Each row's rank is its position inside its partition plus the
-number of the group's rows in earlier partitions, which comes from a small
-(partition × group) count table.  The numbered rows are checkpointed so the
-positions stay fixed if a task is re-run.
+group.  Rows are first reduced to one per (group, value) with its count, so a very
+frequent value is one row; running counts over those rows then tell which value
+holds rank k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchlake.functions import measure
+from catchlake.operators.running import join_null_safe, running_sums
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "inner").drop(*[right[k] for k in keys])
+def lower_medians(counts: DataFrame, value: str) -> DataFrame:
+    """Per group ``g``: ``n`` and ``median``, the ceil(n/2)-th smallest ``value``.
 
-
-def rank_within_groups(df: DataFrame, keys: list[str], value: str, num_partitions: int | None = None) -> DataFrame:
-    """``df`` with ``rank``: the 1-based position of ``value`` in ascending order within its group.
-
-    Ties get distinct consecutive ranks; for order statistics which of the tied
-    rows holds which rank does not matter.
+    ``counts`` has one row per group and value, with ``copies``, how often it occurs.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(value))
-                   .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], F.col(value))
-                   .withColumn("__pid", F.spark_partition_id())
-                   .withColumn("__pos", F.monotonically_increasing_id()
-                               - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    numbered = sorted_rows.checkpoint()
-    slices = numbered.groupBy("__pid", *keys).agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    before = F.sum("__cnt").over(Window.partitionBy(*keys).orderBy("__pid")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = slices.withColumn("__before", F.coalesce(before, F.lit(0)))
-    joined = _null_safe_join(numbered, offsets, ["__pid", *keys])
-    return (joined.withColumn("rank", F.col("__before") + F.col("__pos") - F.col("__first") + 1)
-            .drop("__pid", "__pos", "__first", "__cnt", "__before"))
-
-
-def kth_smallest(ranked: DataFrame, keys: list[str], value: str, k_of_n) -> DataFrame:
-    """Per group: ``n`` and the value whose rank is ``k_of_n(n)`` (a Column function of the group size)."""
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    at = _null_safe_join(ranked, sizes, keys).where(F.col("rank") == k_of_n(F.col("n")))
-    return at.select(*keys, "n", F.col(value).alias("kth"))
+    sizes = counts.groupBy("g").agg(F.sum("copies").alias("n"))
+    ranked = running_sums(counts, ["g"], [F.col(value)], {"last_rank": F.col("copies")})
+    middle = F.ceil(F.col("n") / 2)
+    holds = (F.col("last_rank") >= middle) & (F.col("last_rank") - F.col("copies") < middle)
+    return join_null_safe(ranked, sizes, ["g"]).where(holds).select("g", "n", F.col(value).alias("median"))
 
 
-def median_mad_outliers(df: DataFrame, group: str, value_expr, factor: float = 10.0) -> DataFrame:
+def median_mad_outliers(df: DataFrame, group: str, value_expr: Column, factor: float = 10.0) -> DataFrame:
     """Per group: rows with a number, median, median absolute deviation and rows above median + factor × MAD.
 
     median = the ceil(n/2)-th smallest value; mad = the ceil(n/2)-th smallest
     |value - median|; a row is an outlier when mad > 0 and value > median + factor × mad.
     """
     rows = df.select(F.col(group).alias("g"), value_expr.alias("t")).where(F.col("t").isNotNull())
-    def half(n):
-        return F.ceil(n / 2)
-    med = kth_smallest(rank_within_groups(rows, ["g"], "t"), ["g"], "t", half) \
-        .withColumnRenamed("kth", "median_tonnes")
-    dev = _null_safe_join(rows, med.select("g", "median_tonnes"), ["g"]) \
-        .withColumn("d", F.abs(F.col("t") - F.col("median_tonnes")))
-    mad = kth_smallest(rank_within_groups(dev, ["g"], "d"), ["g"], "d", half).withColumnRenamed("kth", "mad_tonnes")
-    stats = _null_safe_join(med, mad.select("g", "mad_tonnes"), ["g"])
-    flagged = _null_safe_join(rows, stats.select("g", "median_tonnes", "mad_tonnes"), ["g"])
+    values = rows.groupBy("g", "t").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    medians = lower_medians(values, "t").withColumnRenamed("median", "median_tonnes")
+    apart = (join_null_safe(values, medians, ["g"])
+             .groupBy("g", F.abs(F.col("t") - F.col("median_tonnes")).alias("d"))
+             .agg(F.sum("copies").alias("copies")))
+    mads = lower_medians(apart, "d").select("g", F.col("median").alias("mad_tonnes"))
+    stats = join_null_safe(medians, mads, ["g"])
     is_out = (F.col("mad_tonnes") > 0) & (F.col("t") > F.col("median_tonnes") + factor * F.col("mad_tonnes"))
-    counts = flagged.groupBy("g").agg(F.count_if(is_out).alias("n_outliers"))
-    out = _null_safe_join(stats, counts, ["g"])
-    return out.select(F.col("g").alias(group), F.col("n").alias("n_records"), "median_tonnes", "mad_tonnes",
-                      "n_outliers")
+    return (join_null_safe(values, stats, ["g"]).groupBy("g", "n", "median_tonnes", "mad_tonnes")
+            .agg(F.sum(F.when(is_out, F.col("copies")).otherwise(0)).alias("n_outliers"))
+            .select(F.col("g").alias(group), F.col("n").alias("n_records"), "median_tonnes", "mad_tonnes",
+                    "n_outliers"))
 
 
 def tonnes_outliers(eez_df: DataFrame, factor: float = 10.0) -> DataFrame:

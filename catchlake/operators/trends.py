@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catchlake.functions import decade, measure, pct, year_int
 from catchlake.functions.sqltext import T, Y, decade_sql
+from catchlake.operators.running import running_sums
 
 
 def _entity_year_totals(global_df: DataFrame, lo: int | None = None, hi: int | None = None,
@@ -91,18 +92,16 @@ FROM g
 
 
 def entity_pareto(global_df: DataFrame) -> DataFrame:
-    """Entities ranked by all-time tonnes with the cumulative share of the total.
-
-    The window runs over one row per entity (the entity vocabulary, not the fact rows).
-    """
+    """Entities ranked by all-time tonnes with the cumulative share of the total."""
     agg = (global_df.where(F.col("fishing_entity").isNotNull()).groupBy("fishing_entity")
            .agg(F.sum(measure("tonnes")).alias("total_tonnes"))
            .where(F.col("total_tonnes").isNotNull()))
-    order = Window.orderBy(F.desc("total_tonnes"), F.asc("fishing_entity"))
-    running = F.sum("total_tonnes").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    grand = F.sum("total_tonnes").over(Window.partitionBy())
-    return agg.select("fishing_entity", F.row_number().over(order).alias("rank"), "total_tonnes",
-                      pct(running, grand).alias("cumulative_pct"))
+    ranked = running_sums(agg, [], [F.desc("total_tonnes"), F.asc("fishing_entity")],
+                          {"rank": F.lit(1), "running": F.col("total_tonnes")})
+    grand = ranked.agg(F.sum("total_tonnes").alias("grand"))
+    return ranked.crossJoin(F.broadcast(grand)).select(
+        "fishing_entity", F.col("rank").cast("int").alias("rank"), "total_tonnes",
+        pct(F.col("running"), F.col("grand")).alias("cumulative_pct"))
 
 
 ENTITY_PARETO_SQL = f"""

@@ -6,22 +6,28 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from catchlake.operators import outliers
+from catchlake.operators.running import running_sums
 
 
-def test_rank_within_groups_spans_partitions(spark):
-    rng = np.random.default_rng(3)
-    # One group holds most rows, so it is spread over many range partitions.
-    groups = np.where(rng.random(5000) < 0.7, "hot", rng.choice(["a", "b", None], 5000))
-    values = rng.integers(0, 50, 5000).astype(float)
-    pdf = pd.DataFrame({"g": groups, "t": values})
-    df = spark.createDataFrame(pdf)
-    ranked = outliers.rank_within_groups(df, ["g"], "t", num_partitions=16).toPandas()
-    assert len(ranked) == len(pdf)
-    for g, part in ranked.groupby(ranked.g.fillna("<null>")):
-        assert sorted(part["rank"]) == list(range(1, len(part) + 1))
-        assert (part.sort_values("rank").t.diff().dropna() >= 0).all()
+def test_running_sums_of_a_group_that_spans_slices(spark):
+    rows = [("hot", i) for i in range(2000)] + [(None, 5), (None, 7), ("a", 1)]
+    df = spark.createDataFrame(rows, "g string, t long").repartition(7)
+    got = running_sums(df, ["g"], [F.col("t")], {"place": F.lit(1), "total": F.col("t")}).collect()
+    assert len(got) == len(rows)
+    want = {("hot", i): (i + 1, i * (i + 1) // 2) for i in range(2000)}
+    want |= {(None, 5): (1, 5), (None, 7): (2, 12), ("a", 1): (1, 1)}
+    assert {(r.g, r.t): (r.place, r.total) for r in got} == want
+
+
+def test_a_very_frequent_value_counts_every_time(spark):
+    rows = [("x", "0")] * 600 + [("x", str(v)) for v in range(1, 701)] + [("y", "3")] * 5 + [("z", None)]
+    got = {r[0]: tuple(r)[1:] for r in outliers.tonnes_outliers(
+        spark.createDataFrame(rows, "functional_group string, tonnes string"), factor=2.0).collect()}
+    # x: the 650th of 1300 values is 50; the 650th smallest distance from it is 50; above 50 + 2 * 50 lie 151 to 700.
+    assert got == {"x": (1300, 50.0, 50.0, 550), "y": (5, 3.0, 0.0, 0)}
 
 
 def test_median_mad_outliers_match_pandas(spark):

@@ -18,6 +18,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MOST = 1.5, 2.0
 BLOCK = 128
 SHARD_SLOTS = 4096
+#: Shards whose slots one task permutes, as long as the session's shuffle partitions allow that many tasks.
+TASK_SHARDS = 16
 #: Documents that one task numbers together.
 RUN = 10_000
 ROUNDS = 12
@@ -97,7 +99,9 @@ def block_counts(spark, sources: list) -> DataFrame:
     under = _running([max(0, s - g) for g, s in zip(got, slots)])
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("n").over(before), F.lit(0))
-    numbered = drawn.withColumn("first", first).select(
+    # A source's shards are numbered together, but each makes thousands of slots: deal them out again first.
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (SHARD_SLOTS * TASK_SHARDS) + 1)
+    numbered = drawn.withColumn("first", first).repartition(tasks, "source_no", "shard").select(
         "source_no", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
 
     def of(values, source: str = "source_no") -> Column:

@@ -120,8 +120,21 @@ def ablation(book: DataFrame) -> DataFrame:
     return out
 
 
+def only_rule(*policies: str) -> Column:
+    """The rule that alone rejects a ledger row under the policies together; null if none or several do."""
+    bits = 0
+    for policy in policies:
+        bits |= mask(policy)
+    active = F.col("failures").bitwiseAND(F.lit(bits))
+    return F.coalesce(*(F.when(active == 1 << i, F.lit(rule)) for i, rule in enumerate(RULES)))
+
+
 def judge(docs: DataFrame, policy: str = "v2") -> DataFrame:
-    """Every document's measurements, failure bits, base verdict and verdict of one policy."""
+    """Every document's measurements, failure bits, base verdict and verdict of one policy.
+
+    ``only_rule`` names the rule without which a rejected document would be kept, if there is one.
+    """
     return (ledger(docs)
             .withColumn("base_failed", fails("base"))
-            .withColumn("kept", ~F.col("base_failed") & ~fails(policy)))
+            .withColumn("kept", ~F.col("base_failed") & ~fails(policy))
+            .withColumn("only_rule", only_rule("base", policy)))

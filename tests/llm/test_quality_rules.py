@@ -33,6 +33,7 @@ def test_policies_and_ablation_follow_the_bits(make_docs):
     judged = quality_rules.judge(make_docs(rows))
     assert {r.doc_id: (r.base_failed, r.kept) for r in judged.collect()} == {
         1: (False, True), 2: (True, False), 3: (False, False), 4: (True, False)}
+    assert {r.doc_id: r.only_rule for r in judged.collect()} == {1: None, 2: "few_words", 3: "upper_case", 4: None}
     removed = {(r.policy, r.rule): (r.failed, r.only_this) for r in quality_rules.ablation(judged).collect()}
     assert removed["base", "few_words"] == (1, 1)
     assert removed["v1", "repeated_windows"] == (1, 0)

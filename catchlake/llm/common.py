@@ -25,6 +25,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_bytes(docs: DataFrame, text_col: str) -> int:
+    """Bytes of all texts, for dealing work to parts of a bounded size."""
+    return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables that never cut a run of equal ``key`` values, from batches sorted by a non-null ``key``.
 

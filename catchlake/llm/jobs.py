@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchlake.datasets import read_table
-from catchlake.llm import mixing, packing, quality_model, quality_rules, simhash, substring_dedup, topk, url_filter
+from catchlake.llm import (divergence, mixing, packing, phrases, quality_model, quality_rules, simhash, substring_dedup, topk,
+                           url_filter)
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +74,13 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share with earlier ones."""
     return substring_dedup.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's use of words is from the others of its language, and the terms it over-uses."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that belong together."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchlake.session import new_run_dir
@@ -15,6 +15,16 @@ from catchlake.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def tidy_session(spark: SparkSession) -> SparkSession:
+    """A session of its own that removes a query's shuffle files as soon as the query ends.
+
+    For jobs of several steps that each shuffle about as much as they read.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return own
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 

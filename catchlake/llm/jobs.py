@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catchlake.datasets import read_table
 from catchlake.llm import (divergence, mixing, packing, phrases, quality_model, quality_rules, simhash, substring_dedup, topk,
                            url_filter)
+from catchlake.llm.common import tidy_session
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,4 +84,4 @@ def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's phrases of two or three words that belong together."""
-    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+    return phrases.collocations(read_table(tidy_session(spark), tables_dir, "documents"))

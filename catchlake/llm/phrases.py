@@ -28,7 +28,9 @@ UNKNOWN_LANG = "und"
 #: Scores are whole numbers out of SCALE.
 SCALE = 1_000_000
 #: Bytes of text that are fingerprinted together, and whose fingerprints one task adds up at a time.
-CHUNK, PART_BYTES = 1 << 24, 1 << 24
+CHUNK, PART_BYTES = 1 << 22, 1 << 23
+#: Words that are hashed at once.
+HASHED_WORDS = 1 << 15
 
 #: What each byte is: part of a word, white space, or an end of a piece.
 WORD, BLANK, STOP = range(3)
@@ -52,14 +54,16 @@ def _words(raw: bytes) -> tuple[np.ndarray, ...]:
     kinds = KINDS[codes]
     edges = np.flatnonzero(np.diff(kinds == WORD, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, ends, starts, np.zeros((2, 0), np.uint64)
-    pieces = np.cumsum(kinds == STOP, dtype=np.int32)[starts]
-    lengths = np.diff(starts, append=len(codes))
-    place = np.arange(len(codes) - starts[0], dtype=np.int32) - np.repeat((starts - starts[0]).astype(np.int32), lengths)
-    powers = np.cumprod(np.full(lengths.max(), MIX))[place]
-    powers[kinds[starts[0]:] != WORD] = 0
-    return starts, ends, pieces, np.stack([_mixed(np.add.reduceat(table[codes[starts[0]:]] * powers, starts - starts[0])) for table in BYTES])
+    hashes = np.zeros((len(BYTES), len(starts)), np.uint64)
+    for a in range(0, len(starts), HASHED_WORDS):
+        own, lengths = starts[a:a + HASHED_WORDS], (ends - starts)[a:a + HASHED_WORDS]
+        first = np.cumsum(lengths) - lengths  # where each word starts with nothing left between them
+        place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+        letters = codes[np.repeat(own, lengths) + place]
+        powers = np.cumprod(np.full(lengths.max(), MIX))[place]
+        for i, table in enumerate(BYTES):
+            hashes[i, a:a + HASHED_WORDS] = _mixed(np.add.reduceat(table[letters] * powers, first))
+    return starts, ends, np.cumsum(kinds == STOP, dtype=np.int32)[starts], hashes
 
 
 def fingerprints(raw: bytes, seeds: np.ndarray, ends_of_texts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -86,7 +90,7 @@ def fingerprints(raw: bytes, seeds: np.ndarray, ends_of_texts: np.ndarray) -> tu
         one = at[bounds[:-1]]
         columns.append((sums[bounds[:-1]], np.diff(bounds), text[one], starts[one], ends[one + n - 1] if n else starts[one]))
     found = [np.concatenate(c) for c in zip(*columns)]
-    order = np.argsort(found[0])
+    order = np.argsort(found[0], kind="stable")  # merges the sorted runs
     return tuple(c[order] for c in found)
 
 
@@ -112,11 +116,13 @@ def _packer(parts: int) -> callable:
         bounds, out = runs(part), []
         keys = np.array(keys, np.int64)
         for a, z in zip(bounds[:-1], bounds[1:]):
-            used, place = np.unique(text[a:z], return_inverse=True)
+            mentioned = np.zeros(len(keys), bool)
+            mentioned[text[a:z]] = True
+            used, place = np.flatnonzero(mentioned), (np.cumsum(mentioned) - 1)[text[a:z]]
             own = [np.diff(sums[a:z], prepend=np.uint64(0)), counts[a:z].astype(np.uint32), place.astype(np.uint32),
                    (starts - offsets)[a:z].astype(np.uint32), (ends - starts)[a:z].astype(np.uint32)]
             data = keys[used].tobytes() + b"".join(map(_transposed, own))
-            out.append((part[a], z - a, len(used), pa.compress(data, "zstd", asbytes=True)))
+            out.append((part[a], z - a, len(used), pa.Codec("zstd", 1).compress(data, asbytes=True)))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
                                          ["part", "n", "texts", "data"])
 

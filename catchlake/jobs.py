@@ -18,12 +18,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from catchlake.datasets import load_datasets, read_table
-from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, outliers, profile, stocks, trends
+from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, drift, outliers, profile, stocks, trends
 from catchlake.operators import quality
 from catchlake.operators.quality import suite as quality_suite
-from catchlake.plans import lake
+from catchlake.plans import compaction, history, lake, lineage, onboard, star_schema
 from catchlake.session import new_run_dir
-from catchlake.sources import csv
+from catchlake.sources import catalog, csv
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -415,6 +415,36 @@ def delivery_merge(spark, tables_dir):
     return lake.write_merged_records(records, new_run_dir(spark, "current"))
 
 
+def lake_version_history(spark, tables_dir):
+    """A version of the catch records for each day of deliveries, and what each one held."""
+    root = new_run_dir(spark, "history")
+    history.publish(_raw_lines(spark, tables_dir), root)
+    return history.history(spark, root)
+
+
+def processed_compact(spark, tables_dir):
+    """Current records, stored as single deliveries leave them, merged into few files per year."""
+    root = new_run_dir(spark, "zone")
+    compaction.add_deliveries(csv.merge_deliveries(_raw_lines(spark, tables_dir)), root)
+    return compaction.compact(spark, root)
+
+
+def dataset_onboard(spark, tables_dir):
+    """Every dataset among the landed files brought into the processed zone, with its files' own columns."""
+    root = new_run_dir(spark, "onboard")
+    return onboard.onboard(_raw_lines(spark, tables_dir), root, catalog.run_database(root))
+
+
+def ingest_lineage(spark, tables_dir):
+    """Where every landed data line ended: a year partition, a superseded copy, quarantine or a rejected file."""
+    return lineage.summarize(lineage.write_lineage(_raw_lines(spark, tables_dir), new_run_dir(spark, "lineage")))
+
+
+def delivery_drift(spark, tables_dir):
+    """New values, missing values and shifted value mix per column and month of delivery."""
+    return drift.delivery_drift(_raw_lines(spark, tables_dir))
+
+
 # --- lake ------------------------------------------------------------------------
 
 def _ingested(spark, tables_dir) -> str:
@@ -448,6 +478,12 @@ def curated_materialize(spark, tables_dir):
     return lake.materialize_views(spark, _ingested(spark, tables_dir))
 
 
+def curated_star_schema(spark, tables_dir):
+    """Dimension tables with lasting keys and a fact table per dataset, in the curated zone."""
+    root = new_run_dir(spark, "curated")
+    return star_schema.build(_tables(spark, tables_dir), root, catalog.run_database(root))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, e.g. top_countries")

@@ -22,7 +22,7 @@ from catchlake.operators.quality import suite as quality_suite
 from catchlake.operators.quality.rules import DEFAULT_RULES, Rule
 from catchlake.sources import catalog
 from catchlake.sources.csv import read_options, read_raw, write_csv
-from catchlake.sources.parquet import read_processed, write_partitioned, write_processed
+from catchlake.sources.parquet import read_partitioned, read_processed, write_partitioned, write_processed
 
 
 def zone_path(root: str, zone: str, dataset: str | None = None) -> str:
@@ -62,8 +62,7 @@ def ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each raw dataset to ``processed/<dataset>`` partitioned by year.
 
     Rows missing a required column (``year`` for ``global`` only) are dropped;
-    nothing else changes.  An empty partition text raises an error, because no folder
-    can hold it.  Returns (dataset, rows_in, rows_out): rows_in is counted while the input
+    nothing else changes.  Returns (dataset, rows_in, rows_out): rows_in is counted while the input
     is read, rows_out from the files written.
     """
     spark = next(iter(datasets.values())).sparkSession
@@ -394,8 +393,8 @@ def write_merged_records(records: DataFrame, root: str, zone: str = "current") -
     spark = records.sparkSession
     path = zone_path(root, zone)
     write_partitioned(records, path, "dataset", "year")
-    back = spark.read.schema(records.drop("dataset", "year").schema.add("dataset", "string").add("year", "string")) \
-        .parquet(path)
+    schema = records.drop("dataset", "year").schema.add("dataset", "string").add("year", "string")
+    back = read_partitioned(spark, path, schema, "dataset", "year")
     return back.select(*records.columns)
 
 

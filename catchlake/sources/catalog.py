@@ -8,6 +8,8 @@ declaration, so a new table is never empty by accident.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def register_processed(spark: SparkSession, name: str, path: str, columns: tuple
     recover_partitions(spark, name)
 
 
+def register_files(spark: SparkSession, name: str, path: str) -> None:
+    """Declare a table over the Parquet files at ``path``, with their columns."""
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_lit(path)}")
+
+
+def run_database(run_dir: str) -> str:
+    """A database name of a run's own, so that runs at the same time do not replace each other's tables."""
+    return re.sub(r"\W", "_", run_dir.rstrip("/").rsplit("/", 1)[-1])
+
+
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Add the partition folders found under the table's location to the catalog."""
     spark.catalog.recoverPartitions(name)

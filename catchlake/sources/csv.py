@@ -186,7 +186,7 @@ def header_check(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> Da
 
 
 def _parsed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...], headers: DataFrame | None,
-                  keep: Callable[[Column], Column]) -> DataFrame:
+                  keep: Callable[[Column], Column], also: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty data lines of files whose header is accepted, with their fields, where ``keep`` holds.
 
     ``keep`` tests a struct of the line's fields, whether a quote stays open, and the layout's
@@ -199,7 +199,7 @@ def _parsed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...], headers: Dat
     parsed = F.struct(raw_fields(F.col("text")).alias("fields"), unclosed_quote(F.col("text")).alias("unclosed"),
                       _layout_width(F.col("dataset"), specs).alias("width"))
     return _data_lines(lines).join(ok_files, "file_path", "inner").select(
-        "file_path", "line_number", "dataset", "text", F.inline(F.filter(F.array(parsed), keep)))
+        "file_path", "line_number", "dataset", *also, "text", F.inline(F.filter(F.array(parsed), keep)))
 
 
 def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
@@ -211,14 +211,15 @@ def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
 
 
 def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
-                headers: DataFrame | None = None) -> DataFrame:
+                headers: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Catch records of landed lines: one row per well-formed data line of an accepted file.
 
     Fields bind to the dataset's layout by position; missing trailing fields are
     NULL and columns the layout lacks are NULL.  ``headers`` gives the files' header
     verdicts (see :func:`file_headers`) when their first lines are not among ``lines``.
+    Columns of ``lines`` named in ``also`` are kept.
     """
-    parsed = _parsed_lines(lines, specs, headers, lambda p: ~p["unclosed"] & (F.size(p["fields"]) <= p["width"]))
+    parsed = _parsed_lines(lines, specs, headers, lambda p: ~p["unclosed"] & (F.size(p["fields"]) <= p["width"]), also)
     cols = []
     for c in ALL_CATCH_COLUMNS:
         # Position of the column in the line's layout, NULL where the layout lacks it.
@@ -227,7 +228,7 @@ def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
             if c in s.columns:
                 pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
         cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
-    return parsed.select("file_path", "line_number", "dataset", *cols)
+    return parsed.select("file_path", "line_number", "dataset", *also, *cols)
 
 
 def latest_copies(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
@@ -237,6 +238,31 @@ def latest_copies(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> D
     return best.select(F.col("b.file_path").alias("file_path"))
 
 
+#: Where a data line can end, the first that applies.
+OUTCOMES = ("rejected", "malformed", "superseded", "current")
+
+
+def trace_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
+    """Every non-empty data line with its outcome (see ``OUTCOMES``); ``year`` is the record's for current lines.
+
+    The two tables of files have one row per landed file.
+    """
+    accepted = file_headers(lines, specs).where("header_ok").select("file_path").distinct().withColumn("accepted", F.lit(True))
+    counting = latest_copies(lines, specs).distinct().withColumn("counting", F.lit(True))
+    data = _data_lines(lines).select("file_path", "line_number", "text", dataset_of(F.col("file_path")).alias("dataset"))
+    data = data.join(accepted, "file_path", "left").join(counting, "file_path", "left")
+    # Only lines of accepted files are split into fields.
+    parsed = data.withColumn("fields", F.when(F.col("accepted"), raw_fields(F.col("text"))))
+    malformed = unclosed_quote(F.col("text")) | (F.size("fields") > _layout_width(F.col("dataset"), specs))
+    at = F.lit(None).cast("int")
+    for s in specs:
+        at = F.when(F.col("dataset") == s.name, F.lit(s.columns.index("year"))).otherwise(at)
+    outcome = (F.when(F.col("accepted").isNull(), OUTCOMES[0]).when(malformed, OUTCOMES[1])
+               .when(F.col("counting").isNull(), OUTCOMES[2]).otherwise(OUTCOMES[3]))
+    traced = parsed.select("file_path", "line_number", "dataset", outcome.alias("outcome"), unquote(F.get("fields", at)).alias("year"))
+    return traced.withColumn("year", F.when(F.col("outcome") == OUTCOMES[3], F.col("year")))
+
+
 def merge_deliveries(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:
     """Current catch records: records of the last landed copy of every file name only."""
     return parse_lines(lines, specs).join(latest_copies(lines, specs), "file_path", "left_semi")

@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catchlake.datasets import DatasetSpec
 from catchlake.sources.csv import string_schema
 
 
+#: Stands for an empty text in the name of a partition folder, which cannot hold one.
+EMPTY_TEXT = "__EMPTY__"
+
+
+def partition_text(value: Column) -> Column:
+    """A text as a partition folder can hold it."""
+    return F.when(value == "", EMPTY_TEXT).otherwise(value)
+
+
+def stored_text(value: Column) -> Column:
+    """The text that a partition folder's name stands for."""
+    return F.replace(value, F.lit(EMPTY_TEXT), F.lit(""))  # unlike a condition, this leaves filters on NULL simple
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps do not compute it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the files at ``path`` with Parquet partitioned by text columns.
 
     Static overwrite replaces the whole folder, so partitions absent from ``df``
     disappear.  ``rebalance`` on the partition columns groups each partition's rows into
     few files, and adaptive execution splits a hot one over several tasks instead
-    of sending it to one.  NULL partition values go to the default partition; an
-    empty text would be read back as NULL, so it is an error.
+    of sending it to one.  NULL partition values go to the default partition, empty
+    texts to one named ``EMPTY_TEXT``, which :func:`read_partitioned` turns back.
     """
-    named = {c: F.when(F.col(c) == "", F.raise_error(F.lit(f"{c} is an empty text, which no partition can hold")))
-             .otherwise(F.col(c)) for c in partition_by}
+    named = {c: partition_text(F.col(c)) for c in partition_by}
     (df.withColumns(named).hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, *partition_by: str) -> DataFrame:
+    """Read what :func:`write_partitioned` wrote."""
+    return spark.read.schema(schema).parquet(path).withColumns({c: stored_text(F.col(c)) for c in partition_by})
+
+
 def write_processed(df: DataFrame, path: str, partition_by: str = "year") -> None:
     """Replace the dataset at ``path`` with Parquet partitioned by ``partition_by``."""
     write_partitioned(df, path, partition_by)
@@ -31,4 +56,4 @@ def write_processed(df: DataFrame, path: str, partition_by: str = "year") -> Non
 
 def read_processed(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """Read a processed dataset with its declared all-text schema (partition column last, as text)."""
-    return spark.read.schema(string_schema(spec.processed_columns)).parquet(path)
+    return read_partitioned(spark, path, string_schema(spec.processed_columns), spec.partition_by)

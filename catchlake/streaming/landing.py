@@ -30,7 +30,7 @@ from catchlake.datasets import ALL_CATCH_COLUMNS
 from catchlake.functions import measure, year_int
 from catchlake.operators.quality.suite import layout_violation_counts
 from catchlake.sources import csv
-from catchlake.sources.parquet import write_partitioned
+from catchlake.sources.parquet import stored_text, write_partitioned
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
 STREAM_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
@@ -56,7 +56,7 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current records: those of the last landed copy of every file name, in csv_scan's column order."""
-    records = _read(spark, _path(root, "records"), RECORDS_DDL)
+    records = _read(spark, _path(root, "records"), RECORDS_DDL).withColumn("year", stored_text(F.col("year")))
     return records.join(winners(spark, root), "file_path", "left_semi").select(
         "file_path", "line_number", "dataset", *ALL_CATCH_COLUMNS)
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 CAPACITY = 2048
 END = 1
@@ -31,12 +33,31 @@ GROUP_TOKENS = 1 << 22
 #: How the byte-level vocabulary cuts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that are one token wherever they stand, and their ids.
+SPECIAL = {"<|endoftext|>": 50256}
+#: Characters of white space in a row that only the slower encoder takes.
+LONG_BLANKS = 50_000
 
-def load_encoder(vocabulary: str) -> tiktoken.Encoding:
-    """Encoder of a rank file: lines of a base64 token and its id.  It has no special tokens."""
+
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Encoder of a rank file: lines of a base64 token and its id.
+
+    Very long runs of white space break this encoder, so texts with one go through the slower
+    one of the ``.json`` file beside it, which gives the same ids.
+    """
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    slow: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_BLANKS or not re.search(rf"\s{{{LONG_BLANKS}}}", text):
+            return fast.encode(text, allowed_special="all")
+        if not slow:
+            slow.append(Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json"))
+        return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -78,7 +99,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = load_encoder(vocabulary), TaskContext.get().partitionId()
+        encode, part = load_encoder(vocabulary), TaskContext.get().partitionId()
         ids: list = []
         tokens: list[np.ndarray] = []
         sequences, held = part << 32, 0
@@ -102,7 +123,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         for batch in batches:
             id_arrow = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encoder.encode_ordinary(text.as_py() or "")
+                own = encode(text.as_py() or "")
                 own.append(END)
                 tokens.append(np.array(own, "<u4"))
                 ids.append(doc)

@@ -10,10 +10,9 @@ from catchlake.llm.jobs import vocabulary
 
 
 def test_every_token_lies_in_one_piece(make_docs, odd_texts):
-    rows = [r for r in odd_texts if r[0] != 9] + [(10, "it's <|endoftext|> 12 \n\n  x")]
+    rows = [r for r in odd_texts if r[0] != 9] + [(10, "it's <|endoftext|> 12 \n\n  x"), (11, " <|endoftext|>"), (12, "a" + " " * 1_000_000 + "b\n")]
     found = packing.pack_documents(make_docs(rows), vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in found:
         by_doc[r.doc_id].append(r)

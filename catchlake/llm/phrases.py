@@ -2,14 +2,15 @@
 
 A phrase is two or three words between punctuation marks.  Every run of up to three words is known
 by a 64-bit fingerprint, which prefix polynomials give for all places of a text at once.  Only
-fingerprints travel, summed up beforehand and with a pointer to an occurrence.  Where they add up
-to enough, the pointers are followed back to the texts and the phrases themselves are counted, so
-phrases whose fingerprints collide come apart again.
+fingerprints travel, summed up beforehand and with a pointer to an occurrence.  Equal ones are
+checked against the words themselves within a task, and between tasks by a code from a second,
+independent hash of the words, so phrases whose fingerprints collide come apart.  Where enough
+occurrences add up, a pointer is followed back to the text to read the phrase.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _words(raw: bytes) -> tuple[np.ndarray, ...]:
-    """Start and end of each word, the piece it is in, and two hashes of it."""
+    """Start of each word, the piece it is in, and two hashes of it."""
     codes = np.frombuffer(raw, np.uint8)
     kinds = KINDS[codes]
     edges = np.flatnonzero(np.diff(kinds == WORD, prepend=False, append=False))
@@ -63,16 +64,17 @@ def _words(raw: bytes) -> tuple[np.ndarray, ...]:
         powers = np.cumprod(np.full(lengths.max(), MIX))[place]
         for i, table in enumerate(BYTES):
             hashes[i, a:a + HASHED_WORDS] = _mixed(np.add.reduceat(table[letters] * powers, first))
-    return starts, ends, np.cumsum(kinds == STOP, dtype=np.int32)[starts], hashes
+    return starts, np.cumsum(kinds == STOP, dtype=np.int32)[starts], hashes
 
 
 def fingerprints(raw: bytes, seeds: np.ndarray, ends_of_texts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct runs of up to ``PHRASE_WORDS`` words in some texts joined by line ends, sorted by fingerprint.
 
-    Gives fingerprint, number of occurrences, text, and the bounds in bytes of one occurrence.  A
-    text's seed keeps languages apart.  The empty run stands for every word of a language.
+    Gives fingerprint, number of occurrences, check code, number of words, and the text and byte where
+    one occurrence starts.  A text's seed keeps languages apart.  The empty run stands for every word
+    of a language.
     """
-    starts, ends, pieces, (first, second) = _words(raw.lower())
+    starts, pieces, (first, second) = _words(raw.lower())
     text = np.searchsorted(ends_of_texts, starts, side="right")
     # prefix[i + n] - prefix[i] is the polynomial of n words from i on, times MIX ** i.
     prefix = np.concatenate([[np.uint64(0)], np.cumsum(first * np.cumprod(np.full(len(first), MIX)))])
@@ -88,7 +90,10 @@ def fingerprints(raw: bytes, seeds: np.ndarray, ends_of_texts: np.ndarray) -> tu
         # Equal fingerprints of unequal words are kept apart.
         bounds = runs(sums, *(second[at + i] for i in range(n)))
         one = at[bounds[:-1]]
-        columns.append((sums[bounds[:-1]], np.diff(bounds), text[one], starts[one], ends[one + n - 1] if n else starts[one]))
+        check = np.zeros(len(one), np.uint64)
+        for i in range(n):
+            check = _mixed(check + second[one + i])
+        columns.append((sums[bounds[:-1]], np.diff(bounds), (check >> np.uint64(48)).astype(np.uint16), np.full(len(one), n, np.uint8), text[one], starts[one]))
     found = [np.concatenate(c) for c in zip(*columns)]
     order = np.argsort(found[0], kind="stable")  # merges the sorted runs
     return tuple(c[order] for c in found)
@@ -108,7 +113,7 @@ def _packer(parts: int) -> callable:
 
     def rows(keys: list[int], langs: list[int], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
-        sums, counts, text, starts, ends = fingerprints(b"\n".join(texts), np.array(langs, np.int64).view(np.uint64), ends_of_texts)
+        sums, counts, checks, words, text, starts = fingerprints(b"\n".join(texts), np.array(langs, np.int64).view(np.uint64), ends_of_texts)
         if not len(sums):
             return
         offsets = np.concatenate([[0], ends_of_texts[:-1]])[text]
@@ -120,7 +125,7 @@ def _packer(parts: int) -> callable:
             mentioned[text[a:z]] = True
             used, place = np.flatnonzero(mentioned), (np.cumsum(mentioned) - 1)[text[a:z]]
             own = [np.diff(sums[a:z], prepend=np.uint64(0)), counts[a:z].astype(np.uint32), place.astype(np.uint32),
-                   (starts - offsets)[a:z].astype(np.uint32), (ends - starts)[a:z].astype(np.uint32)]
+                   (starts - offsets)[a:z].astype(np.uint32), checks[a:z], words[a:z]]
             data = keys[used].tobytes() + b"".join(map(_transposed, own))
             out.append((part[a], z - a, len(used), pa.Codec("zstd", 1).compress(data, asbytes=True)))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
@@ -144,51 +149,46 @@ def _packer(parts: int) -> callable:
 
 
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pointers of the fingerprints that add up to ``LEAST_COUNT`` occurrences, each with its share of them."""
+    """A pointer for each phrase that adds up to ``LEAST_COUNT`` occurrences, with their number."""
     for table in whole_groups(batches, "part"):
         bounds = runs(table.column("part").to_numpy())
         for a, z in zip(bounds[:-1], bounds[1:]):
             columns = []
             for _, n, texts, data in zip(*(c.to_pylist() for c in table.slice(a, z - a).columns)):
-                raw = pa.decompress(data, 8 * texts + 24 * n, "zstd", asbytes=True)
+                raw = pa.decompress(data, 8 * texts + 23 * n, "zstd", asbytes=True)
                 keys, raw = np.frombuffer(raw, np.int64, texts), raw[8 * texts:]
                 sums = np.cumsum(_restored(raw[:8 * n], np.uint64, n))
-                counts, place, starts, lengths = (_restored(raw[i * n:(i + 4) * n], np.uint32, n) for i in range(8, 24, 4))
-                columns.append((sums, counts.astype(np.int64), keys[place], starts, lengths))
-            sums, counts, keys, starts, lengths = (np.concatenate(c) for c in zip(*columns))
+                counts, place, starts = (_restored(raw[i * n:(i + 4) * n], np.uint32, n) for i in (8, 12, 16))
+                columns.append((sums, counts.astype(np.int64), keys[place], starts.astype(np.int32), _restored(raw[20 * n:22 * n], np.uint16, n),
+                                np.frombuffer(raw, np.uint8, n, 22 * n).astype(np.int32)))
+            sums, counts, keys, starts, checks, words = (np.concatenate(c) for c in zip(*columns))
             order = np.argsort(sums)
-            same = runs(sums[order])
-            enough = np.add.reduceat(counts[order], same[:-1]) >= LEAST_COUNT
-            chosen = order[np.repeat(enough, np.diff(same))]
+            if ((sums[order][1:] == sums[order][:-1]) & (checks[order][1:] != checks[order][:-1])).any():
+                order = np.lexsort((checks, sums))  # colliding phrases one after the other
+            same = runs(sums[order], checks[order])
+            totals = np.add.reduceat(counts[order], same[:-1])
+            chosen = order[same[:-1][totals >= LEAST_COUNT]]
             if len(chosen):
-                yield pa.RecordBatch.from_arrays([pa.array(c[chosen]) for c in (keys, starts.astype(np.int32), lengths.astype(np.int32), counts)],
-                                                 ["key", "start", "length", "n"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[chosen]) for c in (keys, starts, words)), pa.array(totals[totals >= LEAST_COUNT])],
+                                                 ["key", "start", "words", "n"])
 
 
 def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The phrases that pointers lead to; each text comes before its own pointers."""
     key, lang, text = None, None, b""
-    found: Counter = Counter()
-
-    def rows() -> pa.RecordBatch:
-        langs, phrases = zip(*found)
-        batch = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                            pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
-        found.clear()
-        return batch
-
+    patterns = [re.compile(rb"[ \t]+".join([rb"[^ \t.,;:!?\n\v\f\r]+"] * n)) for n in range(PHRASE_WORDS + 1)]
     for batch in batches:
-        texts = batch.column("text")
-        for i, (own, start, length, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "start", "length", "n")))):
+        texts, found = batch.column("text"), []
+        for i, (own, start, words, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "start", "words", "n")))):
             if start is None:
                 if own != key:  # repeated rows have the same key
                     key, lang, text = own, batch.column("lang")[i].as_py(), texts[i].as_py()
                 continue
-            found[lang, b" ".join(text[start:start + length].lower().split())] += n
-        if len(found) > 1 << 20:
-            yield rows()
-    if found:
-        yield rows()
+            found.append((lang, b" ".join(patterns[words].match(text, start)[0].lower().split()), n))
+        if found:
+            langs, phrases, counts = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                              pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
 
 def phrase_counts(docs: DataFrame) -> DataFrame:
@@ -200,10 +200,9 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.xxhash64("lang", "text", "id").alias("key"), "lang", "text")
     packed = keyed.select("key", F.xxhash64("lang").alias("seed"), "text").mapInArrow(_packer(parts), "part int, n int, texts int, data binary")
     pointers = staged(packed.repartition("part").sortWithinPartitions("part").mapInArrow(
-        _frequent, "key bigint, start int, length int, n bigint"), "phrase-pointers")
+        _frequent, "key bigint, start int, words int, n bigint"), "phrase-pointers")
     both = keyed.unionByName(pointers, allowMissingColumns=True).repartition("key").sortWithinPartitions("key", "start")
-    return both.mapInArrow(_followed, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    return both.mapInArrow(_followed, "lang string, phrase string, n bigint")
 
 
 def collocations(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:

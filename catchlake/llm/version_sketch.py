@@ -112,40 +112,55 @@ def _larger(units: DataFrame, attempt: int) -> DataFrame:
         "unit", "pair", "table", peel(F.col("cells"), attempt).alias("found"))
 
 
-def compare(versions: DataFrame) -> DataFrame:
-    """The fingerprints of two versions, and the digests of the paragraphs that only one of them has.
+def compare(versions: DataFrame, own: str, others: list[str], digests: bool = True) -> DataFrame:
+    """Fingerprints of each row's versions, and the digests of the paragraphs that only one of two has.
 
-    ``versions`` has an ``id``, and in ``own`` and ``other`` the distinct digests of either version
-    (see :func:`paragraphs`).  The result has ``id``, both fingerprints and ``differing``, a row for
-    each row, repeated and null ids too.
+    The columns ``own`` and ``others`` hold distinct digests (see :func:`paragraphs`); each of ``others``
+    is compared with ``own``.  They give way to ``<column>_size`` and ``<column>_fingerprint`` and, for
+    the others, ``<column>_differing``: the digests, or only their number without ``digests``.
+    All other columns and all rows stay, repeated ones and nulls too.
     """
-    pairs = staged(versions.select(F.monotonically_increasing_id().alias("pair"), "id", "own", "other"), "versions")
-    sides = F.explode(F.array(*(F.struct(F.lit(name).alias("side"), F.col(name).alias("digests")) for name in ("own", "other"))))
-    each = pairs.repartition("pair").select("pair", sides.alias("version")).select(
+    columns, k = [own, *others], len(others)
+    pairs = staged(versions.select(F.monotonically_increasing_id().alias("pair"), "*", *(F.size(c).alias(f"{c}_size") for c in columns)), "versions")
+    sides = F.explode(F.array(*(F.struct(F.lit(c).alias("side"), F.col(c).alias("digests")) for c in columns)))
+    each = pairs.select("pair", *columns).repartition("pair").select("pair", sides.alias("version")).select(
         "pair", "version.side", F.explode_outer("version.digests").alias("digest"))
-    both = _sums(each, 0, "pair", "side").groupBy("pair").agg(*(
-        F.any_value(F.when(F.col("side") == name, F.col("cells")), ignoreNulls=F.lit(True)).alias(name) for name in ("own", "other")))
-    told = staged(both.select("pair", *(fingerprint(F.col(c)).alias(f"{c}_fingerprint") for c in ("own", "other")), peel(
-        F.zip_with("own", "other", lambda a, b: a.bitwiseXOR(b)), 0).alias("differing")), "fingerprints")
-    units = pairs.join(told.where("differing is null").select("pair"), "pair", "left_semi").select(
-        F.col("pair").alias("unit"), "pair", F.concat("own", "other").alias("digests"))
+    tables = _sums(each, 0, "pair", "side").groupBy("pair").agg(*(
+        F.any_value(F.when(F.col("side") == c, F.col("cells")), ignoreNulls=F.lit(True)).alias(c) for c in columns))
+
+    def result(found: Column) -> Column:
+        return found if digests else F.size(found)
+
+    told = staged(tables.select("pair", *(F.col(c).alias(f"{c}_cells") for c in columns), *(
+        result(peel(F.zip_with(own, c, lambda a, b: a.bitwiseXOR(b)), 0)).alias(f"{c}_told") for c in others)), "fingerprints")
+
+    # Comparisons that need more than the fingerprints, by a number of their own.
+    missing = told.select("pair", *(F.isnull(f"{c}_told").alias(f"{c}_missing") for c in others))
+    units = pairs.select("pair", *columns).join(missing, "pair").select("pair", F.inline(F.array(*(F.struct(
+        F.lit(i).alias("other"), F.when(F.col(f"{c}_missing"), F.concat(own, c)).alias("digests")) for i, c in enumerate(others))))).where(
+        "digests is not null").select((F.col("pair") * k + F.col("other")).alias("pair"), "digests").withColumn("unit", F.col("pair"))
     found, attempt = [], 1
     while True:
-        tables = staged(_larger(units, attempt), "differences")
-        found.append(tables.where("found is not null"))
-        failed = tables.where("found is null").select("unit", "table")
+        larger = _larger(units, attempt)
+        larger = staged(larger.withColumn("found", result(F.col("found"))), "differences")
+        found.append(larger.where("found is not null"))
+        failed = larger.where("found is null").select("unit", "table")
         if failed.isEmpty():
             break
         again = _by_table(units.join(failed.select("unit").distinct(), "unit", "left_semi"), attempt).join(failed, ["unit", "table"], "left_semi")
         units = staged(again.groupBy("unit", "pair", "table").agg(F.collect_list("digest").alias("digests")).select(
             F.monotonically_increasing_id().alias("unit"), "pair", "digests"), "retries")
         attempt += 1
-    recovered = reduce(DataFrame.unionByName, found).groupBy("pair").agg(F.flatten(F.collect_list("found")).alias("recovered"))
-    return pairs.join(told, "pair").join(recovered, "pair", "left").select(
-        "id", "own_fingerprint", "other_fingerprint", F.coalesce("differing", "recovered").alias("differing"))
-
-
-def likeness(own: Column, other: Column, differing: Column) -> Column:
-    """Share of the paragraphs of two versions that both have; 1 for two without any."""
-    both = F.size(own) + F.size(other)
-    return F.when(both == 0, F.lit(1.0)).otherwise(1 - F.size(differing) / both)
+    whole = F.flatten(F.collect_list("found")) if digests else F.sum("found").cast("int")
+    recovered = reduce(DataFrame.unionByName, found).groupBy("pair").agg(whole.alias("found")).groupBy(F.expr(f"pair div {k}").alias("pair")).agg(*(
+        F.any_value(F.when(F.col("pair") % k == i, F.col("found")), ignoreNulls=F.lit(True)).alias(f"{c}_recovered") for i, c in enumerate(others)))
+    kept = [c for c in pairs.columns if c not in ("pair", *columns)]
+    return pairs.select("pair", *kept).join(told, "pair").join(recovered, "pair", "left").select(
+        *kept, *(fingerprint(F.col(f"{c}_cells")).alias(f"{c}_fingerprint") for c in columns),
+        *(F.coalesce(f"{c}_told", f"{c}_recovered").alias(f"{c}_differing") for c in others))
+
+
+def likeness(own_size: Column, other_size: Column, differing: Column) -> Column:
+    """Share of the paragraphs of two versions that both have, from their numbers; 1 for two without any."""
+    both = own_size + other_size
+    return F.when(both == 0, F.lit(1.0)).otherwise(1 - differing / both)

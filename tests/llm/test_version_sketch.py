@@ -11,7 +11,7 @@ from texts import prose
 def compared(spark, rows):
     texts = spark.createDataFrame(rows, "id bigint, a string, b string").repartition(3)
     return version_sketch.compare(texts.select("id", version_sketch.paragraphs(F.col("a")).alias("own"), version_sketch.paragraphs(
-        F.col("b")).alias("other"))), texts
+        F.col("b")).alias("other")), "own", ["other"]), texts
 
 
 def pieces(text):
@@ -32,7 +32,7 @@ def test_every_differing_paragraph_is_recovered(spark):
     digests = texts.select(F.explode(F.array("a", "b")).alias("text")).select(F.explode(F.split(F.coalesce("text", F.lit("")), version_sketch.PARAGRAPH_END)).alias(
         "p")).distinct().select("p", F.get(version_sketch.paragraphs(F.col("p")), F.lit(0)).alias("d")).where("d is not null")
     known = {r.p: r.d for r in digests.collect()}
-    found = [(r.id, tuple(sorted(r.differing))) for r in result.collect()]
+    found = [(r.id, tuple(sorted(r.other_differing))) for r in result.collect()]
     expected = [(i, tuple(sorted(known[p] for p in pieces(a) ^ pieces(b)))) for i, a, b in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
 

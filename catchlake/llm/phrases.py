@@ -95,6 +95,7 @@ def fingerprints(raw: bytes, seeds: np.ndarray, ends_of_texts: np.ndarray) -> tu
             check = _mixed(check + second[one + i])
         columns.append((sums[bounds[:-1]], np.diff(bounds), (check >> np.uint64(48)).astype(np.uint16), np.full(len(one), n, np.uint8), text[one], starts[one]))
     found = [np.concatenate(c) for c in zip(*columns)]
+    del columns, prefix, back, first, second  # a task's memory is bounded by what lives at the same time
     order = np.argsort(found[0], kind="stable")  # merges the sorted runs
     return tuple(c[order] for c in found)
 
@@ -162,6 +163,7 @@ def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 columns.append((sums, counts.astype(np.int64), keys[place], starts.astype(np.int32), _restored(raw[20 * n:22 * n], np.uint16, n),
                                 np.frombuffer(raw, np.uint8, n, 22 * n).astype(np.int32)))
             sums, counts, keys, starts, checks, words = (np.concatenate(c) for c in zip(*columns))
+            del columns
             order = np.argsort(sums)
             if ((sums[order][1:] == sums[order][:-1]) & (checks[order][1:] != checks[order][:-1])).any():
                 order = np.lexsort((checks, sums))  # colliding phrases one after the other
@@ -171,6 +173,7 @@ def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(chosen):
                 yield pa.RecordBatch.from_arrays([*(pa.array(c[chosen]) for c in (keys, starts, words)), pa.array(totals[totals >= LEAST_COUNT])],
                                                  ["key", "start", "words", "n"])
+            del sums, counts, keys, starts, checks, words, order  # before the next part is unpacked
 
 
 def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from catchlake.datasets import load_datasets, read_table
-from catchlake.operators import analytics, approx, clustering, dashboard, deliveries, drift, outliers, profile, stocks, trends
+from catchlake.operators import analytics, approx, cluster_stability, clustering, dashboard, deliveries, drift, outliers, profile, stocks, trends
 from catchlake.operators import quality
 from catchlake.operators.quality import suite as quality_suite
 from catchlake.plans import compaction, history, lake, lineage, onboard, star_schema
@@ -245,10 +245,15 @@ def sampled_dq_estimate(spark, tables_dir):
 
 
 def zone_clustering(spark, tables_dir):
-    """EEZ zones grouped by k-means on the functional-group mix of their tonnes."""
+    """EEZ zones grouped by k-means on the mix of taxa in their tonnes."""
     return clustering.zone_clusters(_eez(spark, tables_dir))
 
 
+def zone_clusters_stability(spark, tables_dir):
+    """Each zone's cluster in the 1950s and the 2000s, and the agreement of the two clusterings."""
+    return cluster_stability.zone_clusters_stability(_eez(spark, tables_dir))
+
+
 def catch_forecast(spark, tables_dir):
     """Linear-trend forecast of each entity's tonnes for the five years after its last year."""
     return trends.catch_forecast(_global(spark, tables_dir))

@@ -61,6 +61,11 @@ def column_profile(datasets: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind, no-break spaces included, at its ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def label_standardize(datasets: dict[str, DataFrame], domains: dict[str, tuple[str, ...]] = DOMAINS) -> DataFrame:
     """Each distinct raw category label with its canonical domain value (trim + case-insensitive), or NULL."""
     parts = []
@@ -70,7 +75,7 @@ def label_standardize(datasets: dict[str, DataFrame], domains: dict[str, tuple[s
             continue
         counted = (unpivot(df, cols).where(F.col("value").isNotNull())
                    .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")))
-        key = F.lower(F.trim(F.col("value")))
+        key = F.lower(trimmed(F.col("value")))
         canonical = F.lit(None).cast("string")
         for c in cols:
             for allowed in domains[c]:
@@ -164,7 +169,8 @@ def orphan_entities(datasets: dict[str, DataFrame], parent: str = "global",
 
 def name_key(c: Column) -> Column:
     """Matching key of a name: trimmed, inner white space collapsed, case folded; accents kept."""
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+    # Upper case first: it writes out letters such as the sharp s.
+    return F.lower(F.upper(F.regexp_replace(trimmed(c), r"(?U)\s+", " ")))
 
 
 def entity_name_resolution(frames: list[DataFrame], key: str = "fishing_entity") -> DataFrame:

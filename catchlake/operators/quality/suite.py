@@ -223,9 +223,9 @@ def violation_counts(df: DataFrame, rule_ids: tuple[str, ...], rules: tuple[Rule
     return out
 
 
-def layout_violation_counts(rule_ids: tuple[str, ...], specs=None,
-                            rules: tuple[Rule, ...] = DEFAULT_RULES, dataset_col: str = "dataset") -> list[Column]:
-    """Violation counts for records of several datasets in one table (a ``dataset`` column tells them apart).
+def layout_violations(rule_ids: tuple[str, ...], specs=None, rules: tuple[Rule, ...] = DEFAULT_RULES,
+                      dataset_col: str = "dataset") -> dict[str, Column]:
+    """Violation predicates for records of several datasets in one table (a ``dataset`` column tells them apart).
 
     Each rule is applied with the columns of the record's own dataset layout, so
     completeness on ``fishing_entity`` records checks only year and tonnes even
@@ -234,7 +234,7 @@ def layout_violation_counts(rule_ids: tuple[str, ...], specs=None,
     from catchlake.datasets import SPECS
 
     by_id = {r.id: r for r in rules}
-    out = []
+    out = {}
     for rid in rule_ids:
         rule = by_id[rid]
         pred = F.lit(False)
@@ -242,10 +242,17 @@ def layout_violation_counts(rule_ids: tuple[str, ...], specs=None,
             present = rule.present_columns(spec.columns)
             if present is not None:
                 pred = F.when(F.col(dataset_col) == spec.name, rule.violation(present)).otherwise(pred)
-        out.append(F.count_if(F.coalesce(pred, F.lit(False))).cast("bigint").alias(VIOLATION_COLUMNS[rid]))
+        out[rid] = F.coalesce(pred, F.lit(False))
     return out
 
 
+def layout_violation_counts(rule_ids: tuple[str, ...], specs=None,
+                            rules: tuple[Rule, ...] = DEFAULT_RULES, dataset_col: str = "dataset") -> list[Column]:
+    """Number of records that break each rule, see :func:`layout_violations`."""
+    return [F.count_if(broken).cast("bigint").alias(VIOLATION_COLUMNS[rid])
+            for rid, broken in layout_violations(rule_ids, specs, rules, dataset_col).items()]
+
+
 def violations_by_year(datasets: dict[str, DataFrame], rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """Row-rule violations per dataset and stored year text, to find dirty year partitions."""
     ids = tuple(VIOLATION_COLUMNS)

@@ -210,6 +210,24 @@ def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
                       F.when(F.col("unclosed"), "unclosed_quote").otherwise("too_many_fields").alias("reason"))
 
 
+def record_columns(specs: tuple[DatasetSpec, ...] = SPECS) -> list[Column]:
+    """The catch columns of a line whose raw ``fields`` follow its ``dataset``'s layout."""
+    cols = []
+    for c in ALL_CATCH_COLUMNS:
+        # Position of the column in the line's layout, NULL where the layout lacks it.
+        pos = F.lit(None).cast("int")
+        for s in specs:
+            if c in s.columns:
+                pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
+        cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
+    return cols
+
+
+def well_formed(text: Column, fields: Column, dataset: Column, specs: tuple[DatasetSpec, ...] = SPECS) -> Column:
+    """True for a line that ends outside quotes and has no more fields than its dataset's layout."""
+    return F.coalesce(~unclosed_quote(text) & (F.size(fields) <= _layout_width(dataset, specs)), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
                 headers: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Catch records of landed lines: one row per well-formed data line of an accepted file.
@@ -220,15 +238,7 @@ def parse_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
     Columns of ``lines`` named in ``also`` are kept.
     """
     parsed = _parsed_lines(lines, specs, headers, lambda p: ~p["unclosed"] & (F.size(p["fields"]) <= p["width"]), also)
-    cols = []
-    for c in ALL_CATCH_COLUMNS:
-        # Position of the column in the line's layout, NULL where the layout lacks it.
-        pos = F.lit(None).cast("int")
-        for s in specs:
-            if c in s.columns:
-                pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
-        cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
-    return parsed.select("file_path", "line_number", "dataset", *also, *cols)
+    return parsed.select("file_path", "line_number", "dataset", *also, *record_columns(specs))
 
 
 def latest_copies(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS) -> DataFrame:

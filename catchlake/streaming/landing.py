@@ -39,7 +39,7 @@ RECORDS_DDL = ", ".join(["file_path string", "line_number bigint", *(f"{c} strin
                          "batch_id bigint", "dataset string", "year string"])
 
 
-def _path(root: str, *parts: str) -> str:
+def path_in(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -49,14 +49,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The Parquet files below ``path``, or no rows where nothing was written yet."""
     return spark.read.schema(ddl).parquet(path) if _exists(spark, path) else spark.createDataFrame([], ddl)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current records: those of the last landed copy of every file name, in csv_scan's column order."""
-    records = _read(spark, _path(root, "records"), RECORDS_DDL).withColumn("year", stored_text(F.col("year")))
+    records = read_written(spark, path_in(root, "records"), RECORDS_DDL).withColumn("year", stored_text(F.col("year")))
     return records.join(winners(spark, root), "file_path", "left_semi").select(
         "file_path", "line_number", "dataset", *ALL_CATCH_COLUMNS)
 
@@ -67,7 +67,7 @@ _FILE_TOTALS_DDL = ("file_path string, dataset string, year string, n_records bi
 
 def winners(spark: SparkSession, root: str) -> DataFrame:
     """The counting copy of every file name seen so far: the accepted copy landed last."""
-    accepted = _read(spark, _path(root, "state", "headers"), HEADERS_DDL).where("header_ok").withColumn(
+    accepted = read_written(spark, path_in(root, "state", "headers"), HEADERS_DDL).where("header_ok").withColumn(
         "name", csv.file_name_of(F.col("file_path")))
     return (accepted.groupBy("name").agg(F.max(F.struct("landed_at", "file_path")).alias("w"))
             .select("name", F.col("w.file_path").alias("file_path")))
@@ -80,7 +80,7 @@ def read_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
     the file lands; the totals add up the contributions of the counting copies.
     A correction therefore never rewrites a total, and the sums stay exact.
     """
-    contributions = _read(spark, _path(root, "results", "file_totals"), _FILE_TOTALS_DDL)
+    contributions = read_written(spark, path_in(root, "results", "file_totals"), _FILE_TOTALS_DDL)
     counting = contributions.join(winners(spark, root).select("file_path"), "file_path", "left_semi")
     agg = (counting.select("dataset", year_int("year").alias("year"), "n_records", "n_numeric", "sum_tonnes")
            .where(F.col("year").isNotNull())
@@ -93,7 +93,7 @@ def read_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running rule-violation counts over every landed copy: the sum of the per-batch counts."""
-    log = spark.read.parquet(_path(root, "results", "quality_counts"))
+    log = spark.read.parquet(path_in(root, "results", "quality_counts"))
     measures = [c for c in log.columns if c.startswith("n_")]
     return log.groupBy("dataset").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
@@ -104,7 +104,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     try:
         lines, headers = _with_headers(batch, batch_id, root)
         csv.malformed_lines(lines, headers=headers).write.mode("overwrite").parquet(
-            _path(root, "quarantine", "malformed", f"batch_id={batch_id}"))
+            path_in(root, "quarantine", "malformed", f"batch_id={batch_id}"))
         records = csv.parse_lines(lines, headers=headers).persist()
         _write_records(records, batch_id, root)
     finally:
@@ -120,16 +120,16 @@ def _with_headers(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame
     """
     spark = batch.sparkSession
     verdicts = csv.file_headers(batch)
-    verdicts.write.mode("overwrite").parquet(_path(root, "state", "headers", f"batch_id={batch_id}"))
+    verdicts.write.mode("overwrite").parquet(path_in(root, "state", "headers", f"batch_id={batch_id}"))
     verdicts.where(~F.col("header_ok")).write.mode("overwrite").parquet(
-        _path(root, "quarantine", "headers", f"batch_id={batch_id}"))
-    lines = batch.unionByName(_read(spark, _path(root, "state", "waiting", f"batch_id={batch_id - 1}"), RAW_LINES_SCHEMA))
+        path_in(root, "quarantine", "headers", f"batch_id={batch_id}"))
+    lines = batch.unionByName(read_written(spark, path_in(root, "state", "waiting", f"batch_id={batch_id - 1}"), RAW_LINES_SCHEMA))
     late = lines.join(verdicts, "file_path", "left_anti")
     if late.isEmpty():
         return lines, verdicts
-    known = _read(spark, _path(root, "state", "headers"), HEADERS_DDL)
+    known = read_written(spark, path_in(root, "state", "headers"), HEADERS_DDL)
     late.join(known, "file_path", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(
-        _path(root, "state", "waiting", f"batch_id={batch_id}"))
+        path_in(root, "state", "waiting", f"batch_id={batch_id}"))
     return lines, known
 
 
@@ -138,13 +138,13 @@ def _write_records(records: DataFrame, batch_id: int, root: str) -> None:
     # Quality counts of every landed copy.
     (records.groupBy("dataset")
      .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
-     .write.mode("overwrite").parquet(_path(root, "results", "quality_counts", tag)))
+     .write.mode("overwrite").parquet(path_in(root, "results", "quality_counts", tag)))
     # Per-file contributions to the yearly totals.
     (records.groupBy("file_path", "dataset", "year")
      .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
           F.sum(measure("tonnes")).alias("sum_tonnes"))
-     .write.mode("overwrite").parquet(_path(root, "results", "file_totals", tag)))
-    write_partitioned(records, _path(root, "records", tag), "dataset", "year")
+     .write.mode("overwrite").parquet(path_in(root, "results", "file_totals", tag)))
+    write_partitioned(records, path_in(root, "records", tag), "dataset", "year")
 
 
 def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
@@ -158,7 +158,7 @@ def ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint:
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
     query = (lines.writeStream
              .foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, root))
-             .option("checkpointLocation", checkpoint or _path(root, "checkpoints", "ingest"))
+             .option("checkpointLocation", checkpoint or path_in(root, "checkpoints", "ingest"))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -174,26 +174,24 @@ def landing_volume_stream(spark: SparkSession, landing_path: str, root: str, che
                           max_files_per_trigger: int = 4) -> DataFrame:
     """Files and non-empty data lines landed per dataset and UTC hour of arrival.
 
-    A streaming aggregation over one-hour tumbling windows of ``landed_at``.  Every
-    landed file has exactly one header line, so files are counted by their line 1.
-    The full result is rewritten each micro-batch (complete mode); the state holds
-    one row per dataset and hour.
+    The stream counts lines per file and one-hour tumbling window of ``landed_at``, so a
+    file that arrives in parts, or without its first line, counts once in each hour it
+    lands in.  The result is rewritten each micro-batch (complete mode); the state holds
+    one row per file and hour.
     """
     lines = (spark.readStream.schema(RAW_LINES_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
-    text = csv.strip_cr(F.col("line"))
-    agg = (lines.groupBy(csv.dataset_of(F.col("file_path")).alias("dataset"),
-                         F.window("landed_at", "1 hour").alias("w"))
-           .agg(F.count_if(F.col("line_number") == 1).alias("n_files"),
-                F.count_if((F.col("line_number") > 1) & (text != "")).alias("n_lines")))
-    out_path = _path(root, "results", "landing_volume")
+    per_file = lines.groupBy("file_path", F.window("landed_at", "1 hour").alias("w")).agg(
+        F.count_if((F.col("line_number") > 1) & (csv.strip_cr(F.col("line")) != "")).alias("n_lines"))
+    out_path = path_in(root, "results", "landing_volume")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.select("dataset", F.col("w.start").alias("window_start"), "n_files", "n_lines")
+        (df.groupBy(csv.dataset_of(F.col("file_path")).alias("dataset"), F.col("w.start").alias("window_start"))
+         .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"))
          .write.mode("overwrite").parquet(out_path))
 
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint or _path(root, "checkpoints", "landing_volume"))
+    query = (per_file.writeStream.outputMode("complete").foreachBatch(write)
+             .option("checkpointLocation", checkpoint or path_in(root, "checkpoints", "landing_volume"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out_path)

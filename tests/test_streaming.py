@@ -116,6 +116,17 @@ def test_landing_volume_windows(spark):
     assert got == [("global", T0, 3, 5), ("global", T0 + dt.timedelta(hours=2), 1, 3)]
 
 
+def test_landing_volume_of_files_in_parts(spark):
+    """Lines made up for the test: one file lands over two hours, another has no first line."""
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    later = T0 + dt.timedelta(hours=1)
+    rows = [("raw/eez/a.csv", 1, "h", T0), ("raw/eez/a.csv", 2, "x", T0), ("raw/eez/a.csv", 3, "x", later), ("raw/eez/b.csv", 2, "x", later)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], landing.RAW_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "landing", f"part{i}"))
+    out = landing.landing_volume_stream(spark, glob_landing(root), root, max_files_per_trigger=2)
+    assert sorted(map(tuple, out.collect())) == [("eez", T0, 1, 1), ("eez", later, 2, 2)]
+
+
 def test_inventory_counts_files(spark):
     root = tempfile.mkdtemp(prefix="run-stream-")
     files = files_v1()

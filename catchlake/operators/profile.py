@@ -169,8 +169,8 @@ def orphan_entities(datasets: dict[str, DataFrame], parent: str = "global",
 
 def name_key(c: Column) -> Column:
     """Matching key of a name: trimmed, inner white space collapsed, case folded; accents kept."""
-    # Upper case first: it writes out letters such as the sharp s.
-    return F.lower(F.upper(F.regexp_replace(trimmed(c), r"(?U)\s+", " ")))
+    # Upper case writes out letters such as the sharp s.  Spark drops it if lower case follows at once.
+    return F.lower(F.regexp_replace(trimmed(F.upper(c)), r"(?U)\s+", " "))
 
 
 def entity_name_resolution(frames: list[DataFrame], key: str = "fishing_entity") -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchlake.llm.common import staged, whole_groups
+from catchlake.llm.common import runs, staged, whole_groups
 
 SHARD, QUERIES = 8192, 1024
 LEAF = 128
@@ -80,6 +80,14 @@ def _matrix(table: pa.Table, dims: int) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, dims)
 
 
+def _once(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Places of one row per id: of rows that repeat an id, one whose vector sorts last."""
+    order = np.argsort(ids, kind="stable")
+    if (ids[order][1:] == ids[order][:-1]).any():
+        order = np.lexsort((*vectors.T[::-1], ids))
+    return order[runs(ids[order])[1:] - 1]
+
+
 def _searched(k: int, dims: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "task"):
@@ -90,12 +98,16 @@ def _searched(k: int, dims: int):
                 rows, asked = table.filter(pa.array(~is_query)), table.filter(pa.array(is_query))
                 if not rows.num_rows or not asked.num_rows:
                     continue
-                ids = asked["id"].to_numpy()
-                found, scores = BallTree(rows["id"].to_numpy(), _matrix(rows, dims).copy()).search(
-                    ids, _matrix(asked, dims), asked["floor"].to_numpy(), k)
+                own, ids = _matrix(rows, dims), rows["id"].to_numpy()
+                wanted, queries = _matrix(asked, dims), asked["id"].to_numpy()
+                # All copies of an id meet in the same task.
+                stored, once = _once(ids, own), _once(queries, wanted)
+                queries = queries[once]
+                found, scores = BallTree(ids[stored], own[stored]).search(
+                    queries, wanted[once], asked["floor"].to_numpy()[once], k)
                 real = scores.ravel() != NONE
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[real]) for x in (np.repeat(ids, k), found.ravel(), scores.ravel())],
+                    [pa.array(x[real]) for x in (np.repeat(queries, k), found.ravel(), scores.ravel())],
                     ["query_id", "vec_id", "score"])
 
     return run
@@ -120,7 +132,8 @@ def top_k(vectors: DataFrame, asks, k: int = 5, id_col: str = "vec_id", vector_c
 
     Queries are the vectors for whose ``id`` the condition ``asks`` holds; a query is no answer to
     itself.  Equal scores rank by smaller id.  Vectors that are null or hold null or non-finite
-    components take no part; shorter vectors count as ending in zeros.  Scores must fit 64 bits.
+    components take no part; shorter vectors count as ending in zeros.  Rows that repeat an id are
+    one row, with the vector that sorts last.  Scores must fit 64 bits.
     """
     rows = staged(quantised(vectors, id_col, vector_col, scale), "vectors")
     count, dims, n_queries = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.count(F.when(asks, 1))).first()

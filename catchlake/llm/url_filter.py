@@ -7,7 +7,7 @@ the stack of rules whose interval is open and looks the URL's path up in it.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
@@ -36,8 +36,8 @@ def _sweep(default: str):
     def best(stack: list, path: str):
         """The fitting rule with the longest text; of equals the one with the longer host."""
         found = None
-        for key, paths in stack:
-            for size in sorted({len(p) for p in paths}, reverse=True):
+        for key, paths, sizes in stack:
+            for size in reversed(sizes):
                 if path[:size] in paths:
                     length = len(key) + size
                     if found is None or length >= found[0]:
@@ -46,7 +46,7 @@ def _sweep(default: str):
         return found
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stack: list[tuple[str, dict]] = []
+        stack: list[tuple[str, dict, list]] = []  # key, rules by path, rising lengths of the paths
         part = None
         for batch in batches:
             out = []
@@ -61,8 +61,11 @@ def _sweep(default: str):
                     out.append((page, host, path, rule and rule[1], rule[2] if rule else default))
                 else:
                     if not stack or stack[-1][0] != key:
-                        stack.append((key, {}))
-                    stack[-1][1].setdefault(path, (host + path, verdict))
+                        stack.append((key, {}, []))
+                    _, paths, sizes = stack[-1]
+                    paths.setdefault(path, (host + path, verdict))
+                    if len(path) not in sizes:
+                        insort(sizes, len(path))
             columns = list(zip(*out)) if out else [[]] * 5
             kinds = [batch.schema.field("page_id").type, *[pa.string()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
@@ -112,5 +115,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
         known.withColumn("is_url", F.lit(False)))
     columns = f"page_id {id_type}, host string, path string, key string, verdict string, is_url boolean"
     return (events.mapInArrow(dealt, f"part int, {columns}")
-            .repartition(parts, "part").sortWithinPartitions("part", "key", "is_url", "path", "verdict")
+            .repartitionById(parts, "part").sortWithinPartitions("part", "key", "is_url", "path", "verdict")
             .mapInArrow(_sweep(default), f"page_id {id_type}, host string, path string, rule string, verdict string"))

@@ -34,3 +34,17 @@ def test_layouts_give_the_same_turns(spark):
     assert chat_format.parse(found[5].formatted) == [("user", "7"), ("", ""), ("", "a")]
     text = found[0].formatted
     assert [text[a:b] for a, b in zip(found[0].loss_starts, found[0].loss_ends)] == ["a"]
+
+
+def test_extra_fields_and_broken_records(spark):
+    turns = [{"role": "user", "content": "q", "name": "n"}, {"role": "assistant", "content": "a"}]
+    good = [json.dumps(r) for r in ({"messages": turns}, {"messages": turns, "id": 3}, {"prompt": "q", "messages": turns, "meta": {"x": []}},
+                                    {"instruction": "q", "output": "a", "score": 1})]
+    bad = [('{"messages": [', "not JSON"), ("[" * 100_000, "not JSON"), ("1" * 5000, "not JSON"), (None, "no layout"), ("3", "no layout"),
+           (json.dumps({"messages": [*turns, "x"]}), "no layout"), (json.dumps({"messages[].role": 1, "messages[].content": 2}), "no layout")]
+    half = '{"prompt": "\\ud83d", "completion": "\\ud83d\\ude00"}'
+    rows = list(enumerate([*good, half, *(r for r, _ in bad)]))
+    found = [r for r in chat_format.format_chats(spark.createDataFrame(rows, "conv_id bigint, record string")).orderBy("conv_id").collect()]
+    assert [chat_format.parse(r.formatted) for r in found[:4]] == [[("user", "q"), ("assistant", "a")]] * 4
+    assert chat_format.parse(found[4].formatted) == [("user", "\ufffd"), ("assistant", "\U0001f600")]
+    assert [(r.formatted, r.problem) for r in found[5:]] == [(None, problem) for _, problem in bad]

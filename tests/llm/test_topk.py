@@ -30,3 +30,17 @@ def test_fewer_vectors_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0, 1.0]), (2, [])], "vec_id bigint, embedding array<double>")
     assert [tuple(r) for r in topk.top_k(table, F.col("id") == 0).orderBy("rank").collect()] == [(0, 1, 1, 131072), (0, 2, 2, 0)]
     assert topk.top_k(table.limit(0), F.col("id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("shard", [8192, 20])
+def test_repeated_ids_are_one_row(spark, monkeypatch, shard):
+    """Copies change nothing, and of unequal vectors under one id the last in order counts."""
+    monkeypatch.setattr(topk, "SHARD", shard)
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(60)]
+    schema = "vec_id bigint, embedding array<double>"
+    plain = topk.top_k(spark.createDataFrame(rows, schema), F.col("id") % 10 == 0).collect()
+    more = rows + rows[:35] + [(i, [-1.0, 9.0]) for i in (0, 7, 10)]
+    larger = [(i, max(v for j, v in more if j == i)) for i in range(60)]
+    expected = topk.top_k(spark.createDataFrame(larger, schema), F.col("id") % 10 == 0).collect()
+    assert sorted(topk.top_k(spark.createDataFrame(more, schema).repartition(5), F.col("id") % 10 == 0).collect()) == sorted(expected)
+    assert sorted(topk.top_k(spark.createDataFrame(rows * 2, schema), F.col("id") % 10 == 0).collect()) == sorted(plain)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catchlake.operators.quality.suite import layout_violations
 from catchlake.sources import csv
-from catchlake.streaming.landing import RAW_LINES_SCHEMA, path_in, read_written
+from catchlake.streaming.landing import landed_lines, path_in, read_written
 
 BAD_HEADER, DIRTY_LINES = "bad_header", "dirty_lines"
 #: A file whose share of clean lines is lower has an alert.
@@ -59,10 +59,9 @@ def file_standings(lines: DataFrame, rules: tuple[str, ...] = ALERT_RULES,
 
 
 def alert_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
-                 max_files_per_trigger: int = 4) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Bring the alerts below ``root`` up to date with every landed file available now."""
-    lines = (spark.readStream.schema(RAW_LINES_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
+    lines = landed_lines(spark, landing_path, max_files_per_trigger)
 
     def write(standings: DataFrame, batch_id: int) -> None:
         standings.write.mode("overwrite").parquet(path_in(root, "standings", f"batch_id={batch_id}"))

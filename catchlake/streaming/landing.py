@@ -39,6 +39,22 @@ RECORDS_DDL = ", ".join(["file_path string", "line_number bigint", *(f"{c} strin
                          "batch_id bigint", "dataset string", "year string"])
 
 
+#: Size of the landed files that one micro-batch takes up.
+BATCH_BYTES = 128 << 20
+
+
+def landed_lines(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the raw lines below ``landing_path``.
+
+    A micro-batch takes up files of ``BATCH_BYTES`` in all, so that a backlog of many small files
+    costs by its size and not by their number.  ``max_files_per_trigger`` limits their number instead.
+    """
+    reader = spark.readStream.schema(RAW_LINES_SCHEMA)
+    if max_files_per_trigger is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing_path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path)
+
+
 def path_in(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 

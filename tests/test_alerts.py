@@ -52,3 +52,11 @@ def test_same_alerts_however_files_land(spark, deal):
 
 def test_nothing_landed(spark):
     assert alerts.read_alerts(spark, tempfile.mkdtemp(prefix="run-alerts-")).count() == 0
+
+
+def test_many_small_files_are_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-alerts-")
+    spark.createDataFrame(ROWS, RAW_LINES_SCHEMA).repartition(12).write.parquet(os.path.join(root, "landing"))
+    alerts.alert_stream(spark, os.path.join(root, "landing"), root)
+    assert [f for f in os.listdir(os.path.join(root, "standings")) if f.startswith("batch_id")] == ["batch_id=0"]
+    assert sorted(map(tuple, alerts.read_alerts(spark, root).collect())) == sorted(EXPECTED)

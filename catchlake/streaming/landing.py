@@ -187,7 +187,7 @@ def current_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_volume_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str | None = None,
-                          max_files_per_trigger: int = 4) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Files and non-empty data lines landed per dataset and UTC hour of arrival.
 
     The stream counts lines per file and one-hour tumbling window of ``landed_at``, so a
@@ -195,8 +195,7 @@ def landing_volume_stream(spark: SparkSession, landing_path: str, root: str, che
     lands in.  The result is rewritten each micro-batch (complete mode); the state holds
     one row per file and hour.
     """
-    lines = (spark.readStream.schema(RAW_LINES_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path))
+    lines = landed_lines(spark, landing_path, max_files_per_trigger)
     per_file = lines.groupBy("file_path", F.window("landed_at", "1 hour").alias("w")).agg(
         F.count_if((F.col("line_number") > 1) & (csv.strip_cr(F.col("line")) != "")).alias("n_lines"))
     out_path = path_in(root, "results", "landing_volume")

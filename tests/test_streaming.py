@@ -45,6 +45,11 @@ def files_v1():
     }
 
 
+def batches(root, name):
+    """Micro-batches that a stream has finished."""
+    return [f for f in os.listdir(os.path.join(root, "checkpoints", name, "commits")) if f.isdigit()]
+
+
 def glob_landing(root):
     return os.path.join(root, "landing", "*")
 
@@ -135,3 +140,11 @@ def test_inventory_counts_files(spark):
     inv = {r.year: (r.n_rows, r.n_files) for r in landing.current_inventory(spark, root).collect()}
     assert inv == {"1950": (1, 1), "2000": (2, 2), "2002": (1, 1)}
     assert landing.read_current(spark, root).where(F.col("year") == "2001").count() == 0
+
+
+def test_volume_of_many_small_files_takes_one_batch(spark):
+    root, files = tempfile.mkdtemp(prefix="run-stream-"), files_v1()
+    for part in range(2):
+        land(spark, os.path.join(root, "landing", str(part)), files, list(files))
+    landing.landing_volume_stream(spark, os.path.join(root, "landing", "*", "*"), root)
+    assert batches(root, "landing_volume") == ["0"]

@@ -148,3 +148,11 @@ def test_volume_of_many_small_files_takes_one_batch(spark):
         land(spark, os.path.join(root, "landing", str(part)), files, list(files))
     landing.landing_volume_stream(spark, os.path.join(root, "landing", "*", "*"), root)
     assert batches(root, "landing_volume") == ["0"]
+
+
+def test_ingest_of_many_small_files_takes_one_batch(spark):
+    root, files = tempfile.mkdtemp(prefix="run-stream-"), files_v1()
+    for part in range(2):
+        land(spark, os.path.join(root, "landing", str(part)), files, list(files))
+    landing.ingest_stream(spark, os.path.join(root, "landing", "*", "*"), root)
+    assert batches(root, "ingest") == ["0"]

@@ -91,9 +91,9 @@ def read_typed(spark: SparkSession, paths: dict[str, str],
     return out
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV that :func:`read_raw` reads back unchanged."""
-    df.write.mode(mode).options(**csv_options(emptyValue='""')).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+    """Write ``df`` as headered CSV that :func:`read_raw` reads back unchanged; ``options`` are Spark's, such as ``compression``."""
+    df.write.mode(mode).options(**csv_options(emptyValue='""', **options)).csv(path)
 
 
 # ---------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from catchlake.operators.quality import suite as quality_suite
 from catchlake.operators.quality.rules import DEFAULT_RULES, Rule
 from catchlake.sources import catalog
 from catchlake.sources.csv import read_options, read_raw, write_csv
-from catchlake.sources.parquet import read_partitioned, read_processed, write_partitioned, write_processed
+from catchlake.sources.parquet import read_partitioned, read_processed, write_distinct, write_partitioned, write_processed
 
 
 def zone_path(root: str, zone: str, dataset: str | None = None) -> str:
@@ -354,8 +354,7 @@ def dedupe(datasets: dict[str, DataFrame], root: str, zone: str = "deduplicated"
 
     def write(name: str):
         spec = SPEC_BY_NAME[name]
-        return lambda: write_processed(datasets[name].select(*spec.columns).dropDuplicates(),
-                                       zone_path(root, zone, name), spec.partition_by)
+        return lambda: write_distinct(datasets[name].select(*spec.columns), zone_path(root, zone, name), spec.partition_by)
 
     run_concurrently([write(name) for name in datasets])
     counts = []

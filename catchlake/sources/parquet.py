@@ -12,6 +12,8 @@ from catchlake.sources.csv import string_schema
 
 #: Stands for an empty text in the name of a partition folder, which cannot hold one.
 EMPTY_TEXT = "__EMPTY__"
+#: Rows of a partition that one task makes distinct and writes to one file.
+SHARE_ROWS = 500_000
 
 
 def partition_text(value: Column) -> Column:
@@ -44,6 +46,24 @@ def write_partitioned(df: DataFrame, path: str, *partition_by: str) -> None:
      .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
 
 
+def distinct_rows(df: DataFrame, partition_by: str, share_rows: int = SHARE_ROWS) -> DataFrame:
+    """The distinct rows of ``df`` (NULL equals NULL), with those of a partition together in few tasks.
+
+    Rows are dealt out once, by partition and share, which brings equal rows together as well as
+    each partition's.  A partition of more than ``share_rows`` rows has several shares.
+    """
+    sizes = df.groupBy(F.col(partition_by).alias("__of")).agg(F.ceil(F.count(F.lit(1)) / share_rows).alias("__shares"))
+    dealt = df.join(F.broadcast(sizes), F.col(partition_by).eqNullSafe(F.col("__of"))).withColumn(
+        "__share", F.pmod(F.xxhash64(*df.columns), "__shares")).select(*df.columns, "__share")
+    return dealt.repartition(partition_by, "__share").dropDuplicates().drop("__share")
+
+
+def write_distinct(df: DataFrame, path: str, partition_by: str = "year") -> None:
+    """Replace the dataset at ``path`` with the distinct rows of ``df``, partitioned by ``partition_by``."""
+    rows = distinct_rows(df.withColumn(partition_by, partition_text(F.col(partition_by))), partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, *partition_by: str) -> DataFrame:
     """Read what :func:`write_partitioned` wrote."""
     return spark.read.schema(schema).parquet(path).withColumns({c: stored_text(F.col(c)) for c in partition_by})

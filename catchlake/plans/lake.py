@@ -329,9 +329,9 @@ def gated_ingest(datasets: dict[str, DataFrame], root: str) -> DataFrame:
         def run():
             spec = SPEC_BY_NAME[name]
             flagged = flag_violations(datasets[name].select(*spec.columns))
-            good = flagged.where(F.size("violations") == 0).drop("violations").dropDuplicates()
+            good = flagged.where(F.size("violations") == 0).drop("violations")
             bad = flagged.where(F.size("violations") > 0)
-            write_processed(good, zone_path(root, "processed", name), spec.partition_by)
+            write_distinct(good, zone_path(root, "processed", name), spec.partition_by)
             bad.write.mode("overwrite").parquet(zone_path(root, "quarantine", name))
         return run
 

@@ -210,6 +210,17 @@ def malformed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS,
                       F.when(F.col("unclosed"), "unclosed_quote").otherwise("too_many_fields").alias("reason"))
 
 
+def sort_out_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS, headers: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`parse_lines` and :func:`malformed_lines` in one frame, so that both take one pass.
+
+    ``reason`` is NULL for a record; a malformed line has its text in ``malformed`` and no catch columns that count.
+    """
+    parsed = _parsed_lines(lines, specs, headers, lambda p: F.lit(True))
+    reason = F.when(F.col("unclosed"), "unclosed_quote").when(F.size("fields") > F.col("width"), "too_many_fields")
+    return parsed.select("file_path", "line_number", "dataset", *record_columns(specs),
+                         F.when(reason.isNotNull(), F.col("text")).alias("malformed"), reason.alias("reason"))
+
+
 def record_columns(specs: tuple[DatasetSpec, ...] = SPECS) -> list[Column]:
     """The catch columns of a line whose raw ``fields`` follow its ``dataset``'s layout."""
     cols = []

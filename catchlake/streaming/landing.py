@@ -30,7 +30,7 @@ from catchlake.datasets import ALL_CATCH_COLUMNS
 from catchlake.functions import measure, year_int
 from catchlake.operators.quality.suite import layout_violation_counts
 from catchlake.sources import csv
-from catchlake.sources.parquet import stored_text, write_partitioned
+from catchlake.sources.parquet import stored_text, write_partitioned, written
 
 RAW_LINES_SCHEMA = "file_path string, line_number bigint, line string, landed_at timestamp"
 STREAM_RULES = ("DQ-01", "DQ-02", "DQ-03", "DQ-05", "DQ-06", "DQ-07", "DQ-08")
@@ -116,27 +116,28 @@ def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch = batch.persist()
-    records = None
+    parsed = None
     try:
         lines, headers = _with_headers(batch, batch_id, root)
-        csv.malformed_lines(lines, headers=headers).write.mode("overwrite").parquet(
+        parsed = csv.sort_out_lines(lines, headers=headers).persist()
+        malformed = parsed.where(F.col("reason").isNotNull())
+        malformed.select("file_path", "line_number", F.col("malformed").alias("line"), "reason").write.mode("overwrite").parquet(
             path_in(root, "quarantine", "malformed", f"batch_id={batch_id}"))
-        records = csv.parse_lines(lines, headers=headers).persist()
-        _write_records(records, batch_id, root)
+        _write_records(parsed.where(F.col("reason").isNull()).drop("malformed", "reason"), batch_id, root)
     finally:
         batch.unpersist()
-        if records is not None:
-            records.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
 
 
 def _with_headers(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
     """The lines to process now, with earlier ones that waited, and the verdicts on their files' headers.
 
-    The table of all files is read only if some line's header is not in this batch.
+    The table of all files is read only if some line's header is not in this batch.  The verdicts
+    are read back from their files, whose size tells Spark that lines need no shuffle to meet them.
     """
     spark = batch.sparkSession
-    verdicts = csv.file_headers(batch)
-    verdicts.write.mode("overwrite").parquet(path_in(root, "state", "headers", f"batch_id={batch_id}"))
+    verdicts = written(csv.file_headers(batch), path_in(root, "state", "headers", f"batch_id={batch_id}"))
     verdicts.where(~F.col("header_ok")).write.mode("overwrite").parquet(
         path_in(root, "quarantine", "headers", f"batch_id={batch_id}"))
     lines = batch.unionByName(read_written(spark, path_in(root, "state", "waiting", f"batch_id={batch_id - 1}"), RAW_LINES_SCHEMA))
@@ -151,15 +152,19 @@ def _with_headers(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame
 
 def _write_records(records: DataFrame, batch_id: int, root: str) -> None:
     tag = f"batch_id={batch_id}"
-    # Quality counts of every landed copy.
-    (records.groupBy("dataset")
-     .agg(F.count(F.lit(1)).alias("n_records"), *layout_violation_counts(STREAM_RULES))
-     .write.mode("overwrite").parquet(path_in(root, "results", "quality_counts", tag)))
-    # Per-file contributions to the yearly totals.
-    (records.groupBy("file_path", "dataset", "year")
-     .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
-          F.sum(measure("tonnes")).alias("sum_tonnes"))
-     .write.mode("overwrite").parquet(path_in(root, "results", "file_totals", tag)))
+    # Per-file contributions to the yearly totals, and with them the quality counts of every landed copy.
+    quality = layout_violation_counts(STREAM_RULES)
+    per_file = (records.groupBy("file_path", "dataset", "year")
+                .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
+                     F.sum(measure("tonnes")).alias("sum_tonnes"), *quality)).persist()
+    try:
+        per_file.select("file_path", "dataset", "year", "n_records", "n_numeric", "sum_tonnes").write.mode("overwrite").parquet(
+            path_in(root, "results", "file_totals", tag))
+        counts = ["n_records", *per_file.columns[-len(quality):]]
+        (per_file.groupBy("dataset").agg(*[F.sum(c).alias(c) for c in counts])
+         .write.mode("overwrite").parquet(path_in(root, "results", "quality_counts", tag)))
+    finally:
+        per_file.unpersist()
     write_partitioned(records, path_in(root, "records", tag), "dataset", "year")
 
 

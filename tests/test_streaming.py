@@ -156,3 +156,16 @@ def test_ingest_of_many_small_files_takes_one_batch(spark):
         land(spark, os.path.join(root, "landing", str(part)), files, list(files))
     landing.ingest_stream(spark, os.path.join(root, "landing", "*", "*"), root)
     assert batches(root, "ingest") == ["0"]
+
+
+def test_lines_meet_the_stored_header_verdicts(spark):
+    """Their files tell Spark how small they are; worked out from the lines again, they count as large as those."""
+    root, files = tempfile.mkdtemp(prefix="run-stream-"), files_v1()
+    batch = spark.createDataFrame([(path, n, line, at) for path, (lines, at) in files.items() for n, line in enumerate(lines, start=1)],
+                                  landing.RAW_LINES_SCHEMA)
+    lines, headers = landing._with_headers(batch, 0, root)
+    assert headers.inputFiles() and all("/state/headers/batch_id=0/" in f for f in headers.inputFiles())
+    both = csv.sort_out_lines(lines, headers=headers).collect()
+    assert len(both) == 7 and [(r.line_number, r.malformed, r.reason) for r in both if r.reason] == [(4, '2003,"cut', "unclosed_quote")]
+    assert sorted((r.file_path, r.line_number, r.tonnes) for r in both if not r.reason) == sorted(
+        (r.file_path, r.line_number, r.tonnes) for r in csv.parse_lines(batch).collect())

@@ -132,3 +132,14 @@ def test_changed_passages_are_found_although_earlier_documents_have_half_of_thei
 def test_no_documents(make_docs):
     assert substring_dedup.shared_passages(make_docs([])).count() == 0
     assert substring_dedup.without_repeats(make_docs([])).count() == 0
+
+
+def test_bounds_of_one_and_of_several_passages_count_every_blank():
+    """White space of any width lies before, between and behind the words."""
+    parts = [prose(60, seed).replace(" ", " \t ") for seed in (70, 71)]
+    for shared in (parts[:1], parts):
+        a, b = ("\n " + f"  {prose(38, seed)}\n".join(shared) + " \n" for seed in (72, 73))
+        a, b = a.encode(), b.encode()
+        found = substring_dedup.align(a, b, 10, 10)
+        assert [a[f[0]:f[1]].decode() for f in found] == [b[f[2]:f[3]].decode() for f in found] == shared
+        assert [f[4:] for f in found] == [(60, 1.0)] * len(shared)

@@ -229,7 +229,8 @@ def layout_violations(rule_ids: tuple[str, ...], specs=None, rules: tuple[Rule,
 
     Each rule is applied with the columns of the record's own dataset layout, so
     completeness on ``fishing_entity`` records checks only year and tonnes even
-    though the table has a (NULL) ``fishing_entity`` column.
+    though the table has a (NULL) ``fishing_entity`` column.  Datasets with the same
+    columns for a rule share one predicate, so that the generated code stays short.
     """
     from catchlake.datasets import SPECS
 
@@ -237,11 +238,13 @@ def layout_violations(rule_ids: tuple[str, ...], specs=None, rules: tuple[Rule,
     out = {}
     for rid in rule_ids:
         rule = by_id[rid]
-        pred = F.lit(False)
+        alike: dict[tuple[str, ...] | None, list[str]] = {}
         for spec in (specs or SPECS):
-            present = rule.present_columns(spec.columns)
+            alike.setdefault(rule.present_columns(spec.columns), []).append(spec.name)
+        pred = F.lit(False)
+        for present, names in alike.items():
             if present is not None:
-                pred = F.when(F.col(dataset_col) == spec.name, rule.violation(present)).otherwise(pred)
+                pred = F.when(F.col(dataset_col).isin(*names), rule.violation(present)).otherwise(pred)
         out[rid] = F.coalesce(pred, F.lit(False))
     return out
 

@@ -21,9 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from catchlake.datasets import ALL_CATCH_COLUMNS, SPECS, DatasetSpec
 
-# One field: quoted parts and plain characters in any order, always preceded by a
+# One field: quoted and plain parts in any order, always preceded by a
 # comma (the line is read with a comma put in front).
-_FIELD = r',((?:"[^"]*+"|[^,"])*+)'
+_FIELD = r',([^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
 _BOM = "\ufeff"
 
 
@@ -111,7 +111,7 @@ def file_name_of(file_path: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _layout_header(spec: DatasetSpec) -> str:
@@ -137,14 +137,16 @@ def unquote(field: Column) -> Column:
 
     Quotes that do not enclose the whole field are part of its text.
     """
-    return (F.when(field.rlike(r'\A"([^"]|"")*+"\z'),
-                   F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+    inside = F.substring(field, F.lit(2), F.length(field) - 2)
+    enclosed = (field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+                & ~F.replace(inside, F.lit('""'), F.lit("")).contains('"'))
+    return (F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"')))
             .when(field == "", F.lit(None).cast("string")).otherwise(field))
 
 
 def unclosed_quote(line: Column) -> Column:
     """True when the line ends inside a quoted field (an odd number of quote characters)."""
-    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
 
 
 def _layout_width(dataset: Column, specs: tuple[DatasetSpec, ...]) -> Column:
@@ -191,12 +193,13 @@ def _parsed_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...], headers: Dat
 
     ``keep`` tests a struct of the line's fields, whether a quote stays open, and the layout's
     width.  It runs inside the generator that makes these, so each line is split once.
+    So is each field's value taken out: done for every catch column by itself, it makes code too long to be compiled.
     The per-file header table has one row per file; Spark broadcasts it when it is
     small and shuffles otherwise.
     """
     headers = file_headers(lines, specs) if headers is None else headers
     ok_files = headers.where(F.col("header_ok")).select("file_path", "dataset")
-    parsed = F.struct(raw_fields(F.col("text")).alias("fields"), unclosed_quote(F.col("text")).alias("unclosed"),
+    parsed = F.struct(F.transform(raw_fields(F.col("text")), unquote).alias("fields"), unclosed_quote(F.col("text")).alias("unclosed"),
                       _layout_width(F.col("dataset"), specs).alias("width"))
     return _data_lines(lines).join(ok_files, "file_path", "inner").select(
         "file_path", "line_number", "dataset", *also, "text", F.inline(F.filter(F.array(parsed), keep)))
@@ -222,7 +225,7 @@ def sort_out_lines(lines: DataFrame, specs: tuple[DatasetSpec, ...] = SPECS, hea
 
 
 def record_columns(specs: tuple[DatasetSpec, ...] = SPECS) -> list[Column]:
-    """The catch columns of a line whose raw ``fields`` follow its ``dataset``'s layout."""
+    """The catch columns of a line whose ``fields``, without their quotes, follow its ``dataset``'s layout."""
     cols = []
     for c in ALL_CATCH_COLUMNS:
         # Position of the column in the line's layout, NULL where the layout lacks it.
@@ -230,7 +233,7 @@ def record_columns(specs: tuple[DatasetSpec, ...] = SPECS) -> list[Column]:
         for s in specs:
             if c in s.columns:
                 pos = F.when(F.col("dataset") == s.name, F.lit(s.columns.index(c))).otherwise(pos)
-        cols.append(unquote(F.get(F.col("fields"), pos)).alias(c))
+        cols.append(F.get(F.col("fields"), pos).alias(c))
     return cols
 
 

@@ -43,7 +43,7 @@ def file_standings(lines: DataFrame, rules: tuple[str, ...] = ALERT_RULES,
     is_data = (F.col("line_number") > 1) & (text != "")
     split = lines.select("file_path", "landed_at", "line_number", "line", text.alias("text"), is_data.alias("is_data"),
                          csv.dataset_of(F.col("file_path")).alias("dataset"),
-                         F.when(is_data, csv.raw_fields(text)).alias("fields"))
+                         F.when(is_data, F.transform(csv.raw_fields(text), csv.unquote)).alias("fields"))
     records = split.select("file_path", "landed_at", "dataset", "is_data",
                            F.when(F.col("line_number") == 1, csv.header_ok(F.col("dataset"), F.col("line"))).alias("header_ok"),
                            csv.well_formed(F.col("text"), F.col("fields"), F.col("dataset")).alias("well_formed"),

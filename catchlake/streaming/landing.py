@@ -115,19 +115,16 @@ def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch = batch.persist()
-    parsed = None
+    # The landed files are read again for the headers, which takes less time than to keep their lines.
+    lines, headers = _with_headers(batch, batch_id, root)
+    parsed = csv.sort_out_lines(lines, headers=headers).persist()
     try:
-        lines, headers = _with_headers(batch, batch_id, root)
-        parsed = csv.sort_out_lines(lines, headers=headers).persist()
         malformed = parsed.where(F.col("reason").isNotNull())
         malformed.select("file_path", "line_number", F.col("malformed").alias("line"), "reason").write.mode("overwrite").parquet(
             path_in(root, "quarantine", "malformed", f"batch_id={batch_id}"))
         _write_records(parsed.where(F.col("reason").isNull()).drop("malformed", "reason"), batch_id, root)
     finally:
-        batch.unpersist()
-        if parsed is not None:
-            parsed.unpersist()
+        parsed.unpersist()
 
 
 def _with_headers(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
@@ -154,17 +151,12 @@ def _write_records(records: DataFrame, batch_id: int, root: str) -> None:
     tag = f"batch_id={batch_id}"
     # Per-file contributions to the yearly totals, and with them the quality counts of every landed copy.
     quality = layout_violation_counts(STREAM_RULES)
-    per_file = (records.groupBy("file_path", "dataset", "year")
-                .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
-                     F.sum(measure("tonnes")).alias("sum_tonnes"), *quality)).persist()
-    try:
-        per_file.select("file_path", "dataset", "year", "n_records", "n_numeric", "sum_tonnes").write.mode("overwrite").parquet(
-            path_in(root, "results", "file_totals", tag))
-        counts = ["n_records", *per_file.columns[-len(quality):]]
-        (per_file.groupBy("dataset").agg(*[F.sum(c).alias(c) for c in counts])
-         .write.mode("overwrite").parquet(path_in(root, "results", "quality_counts", tag)))
-    finally:
-        per_file.unpersist()
+    per_file = written(records.groupBy("file_path", "dataset", "year")
+                       .agg(F.count(F.lit(1)).alias("n_records"), F.count(measure("tonnes")).alias("n_numeric"),
+                            F.sum(measure("tonnes")).alias("sum_tonnes"), *quality), path_in(root, "results", "file_totals", tag))
+    counts = ["n_records", *per_file.columns[-len(quality):]]
+    (per_file.groupBy("dataset").agg(*[F.sum(c).alias(c) for c in counts])
+     .write.mode("overwrite").parquet(path_in(root, "results", "quality_counts", tag)))
     write_partitioned(records, path_in(root, "records", tag), "dataset", "year")
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import re
 import tempfile
 
 import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from catchlake.datasets import ALL_CATCH_COLUMNS, GLOBAL_COLUMNS, SPEC_BY_NAME
 from catchlake.sources import csv
@@ -236,3 +239,20 @@ def test_each_line_is_split_once(spark):
     lines = lines_frame(spark, {GOOD: [",".join(GLOBAL_COLUMNS), "2000,A"]})
     plan = csv.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_values_are_taken_out_once(spark):
+    """One step serves all fields; one for each catch column made code that is too long to be compiled."""
+    lines = lines_frame(spark, {GOOD: [",".join(GLOBAL_COLUMNS), "2000,A"]})
+    plan = csv.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("startswith(") + plan.count("RLIKE") == 1
+
+
+def test_field_values_follow_the_quoting_rules(spark):
+    """Every text of up to six quotes, letters and carriage returns, against the rules as regular expressions."""
+    texts = ["".join(t) for n in range(7) for t in itertools.product('"a\r', repeat=n)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", csv.unquote(F.col("t")), csv.strip_cr(F.col("t"))).collect()
+    for text, value, stripped in rows:
+        enclosed = re.fullmatch(r'"((?:[^"]|"")*)"', text)
+        assert value == (enclosed[1].replace('""', '"') if enclosed else text or None)
+        assert stripped == re.sub(r"\r\Z", "", text)

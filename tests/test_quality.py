@@ -178,3 +178,9 @@ def test_by_year_sums_to_suite(spark, sf001):
     for name, t in totals.items():
         assert t.n == res[(name, "DQ-01")].total_rows
         assert t.i == res[(name, "DQ-01")].failed and t.s == res[(name, "DQ-05")].failed
+
+
+def test_datasets_with_the_same_columns_share_a_predicate(spark):
+    """Otherwise the code generated for all rules is too long to be compiled."""
+    shared = suite.layout_violations(("DQ-03",))["DQ-03"]
+    assert str(shared).count("rlike") == str(quality.rule_by_id("DQ-03").violation(("tonnes",))).count("rlike") > 0
